@@ -85,8 +85,12 @@ def duck_rows(con, sql, columns=None):
 
 
 def assert_same_rows(df, con, sql, columns=None):
-    """The Spark result and the DuckDB statement hold the same multiset of rows."""
-    columns = columns or df.columns
+    """The Spark result and the DuckDB statement hold the same multiset of rows.
+
+    Compared on the statement's columns unless ``columns`` is given.
+    """
+    if columns is None:
+        columns = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     got = spark_rows(df, columns)
     want = duck_rows(con, sql, columns)
     missing = want - got
