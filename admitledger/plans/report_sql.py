@@ -11,7 +11,7 @@ _WS = (r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
 
 
 def trimmed_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"regexp_replace({expr}, '\\A{_WS}+|{_WS}+\\z', '', 'g')"
 
 
 def placeholder_sql(expr: str) -> str:
