@@ -87,15 +87,8 @@ def _zero_as_null(c: Column) -> Column:
     return F.when(c != F.lit(0), c)
 
 
-def fee_metrics(lines: DataFrame, keys: Sequence[str] = ("student_id",), enrolled_only: bool = True,
-                codes=PRE_SESSIONAL_PROGRAMMES) -> DataFrame:
-    """The four report amounts per enrolled student, with zero amounts written as null.
-
-    Columns: keys, Tuition_Fees, Scholarship_Discount, Commissionable_Amount,
-    Presessional_Fee.  A zero deposit stays 0; a missing deposit is null.
-    """
-    source = filter_enrolled_fees(lines) if enrolled_only else lines
-    comp = fee_components(source, keys, codes)
+def metrics_from_components(comp: DataFrame, keys: Sequence[str] = ("student_id",)) -> DataFrame:
+    """The four report amounts from per-student maxima (tuition, reduction, deposit)."""
     s = scholarship(F.col("reduction"))
     return comp.select(
         *keys,
@@ -106,6 +99,17 @@ def fee_metrics(lines: DataFrame, keys: Sequence[str] = ("student_id",), enrolle
     )
 
 
+def fee_metrics(lines: DataFrame, keys: Sequence[str] = ("student_id",), enrolled_only: bool = True,
+                codes=PRE_SESSIONAL_PROGRAMMES) -> DataFrame:
+    """The four report amounts per enrolled student, with zero amounts written as null.
+
+    Columns: keys, Tuition_Fees, Scholarship_Discount, Commissionable_Amount,
+    Presessional_Fee.  A zero deposit stays 0; a missing deposit is null.
+    """
+    source = filter_enrolled_fees(lines) if enrolled_only else lines
+    return metrics_from_components(fee_components(source, keys, codes), keys)
+
+
 def fee_metrics_signed(lines: DataFrame, keys: Sequence[str] = ("student_id",),
                        enrolled_only: bool = True, codes=PRE_SESSIONAL_PROGRAMMES) -> DataFrame:
     """Amounts of the modular report: signed commissionable amount, scholarship 0 when none."""
