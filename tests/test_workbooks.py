@@ -111,3 +111,58 @@ def test_real_uploads_parse(spark, sf001):
     headers = wj.xlsx_headers_job(spark, sf001)
     assert headers.select("upload_id").distinct().count() == \
         spark.read.parquet(f"{sf001}/uploads.parquet").count()
+
+
+def test_export_round_trip(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from admitledger.plans.submission_jobs import read_reports, run_submission_reports
+    from admitledger.sources.extracts import read_table
+    from admitledger.sources.xlsx_read import read_workbook_cells
+    tables = [read_table(spark, sf001, t)
+              for t in ("report_requests", "applications", "agent_links", "fee_lines")]
+    run = run_submission_reports(*tables, str(tmp_path / "reports"))
+    reports = read_reports(spark, run.reports_path)
+    ordered = reports.select("request_id", *[c for c in reports.columns if c != "request_id"])
+    limit = 1000
+    manifest = wj.export_request_workbooks(ordered, str(tmp_path / "books"), row_limit=limit).collect()
+    per_request = {}
+    for m in manifest:
+        per_request.setdefault(m["request_id"], []).append(m)
+    counts = {r["request_id"]: r["count"] for r in reports.groupBy("request_id").count().collect()}
+    assert set(per_request) == set(counts)
+    for rid, parts in per_request.items():
+        parts.sort(key=lambda m: m["part_no"])
+        assert [m["part_no"] for m in parts] == list(range(1, len(parts) + 1))
+        assert all(m["data_rows"] == limit for m in parts[:-1])
+        assert sum(m["data_rows"] for m in parts) == counts[rid]
+    # read every workbook back and compare with the report rows, in order
+    books = [(f"{m['request_id']}#{m['part_no']:05d}", open(m["path"], "rb").read()) for m in manifest]
+    uploads = spark.createDataFrame(books, "upload_id string, content binary")
+    cells = read_workbook_cells(uploads).where("sheet_row >= 2")
+    back = {}
+    for c in cells.collect():
+        back.setdefault((c["upload_id"], c["sheet_row"]), {})[c["header"]] = (c["kind"], c["value"])
+    rows = sorted(back.items())
+    first_rid = sorted(per_request)[0]
+    expected = (ordered.where(F.col("request_id") == first_rid)
+                .orderBy("source_file", "source_row").collect())
+    got = [cells_ for (uid, _), cells_ in rows if uid.startswith(first_rid + "#")]
+    assert len(got) == len(expected)
+    for want, have in zip(expected, got):
+        assert have["source_row"] == ("number", str(want["source_row"]))
+        assert have["AGENT_CODE"] == ("text", want["AGENT_CODE"])
+        if want["APPLICATION_DATE"] is not None:
+            assert have["APPLICATION_DATE"] == (
+                "date", want["APPLICATION_DATE"].strftime("%Y-%m-%d %H:%M:%S"))
+        assert float(have["TUITION_FEE"][1]) == float(want["TUITION_FEE"])
+
+
+def test_text_starting_with_equals_stays_text(tmp_path):
+    import io
+    from admitledger.sources.xlsx_write import SheetWriter
+    buf = io.BytesIO()
+    sheet = SheetWriter(buf, ["a", "b"])
+    sheet.add(["=SUM(A1:A2)", 3])
+    sheet.close()
+    cells = {(r, c): (k, v) for _, r, c, _, k, v in workbook_cells("x", buf.getvalue())}
+    assert cells[(2, 1)] == ("text", "=SUM(A1:A2)") and cells[(2, 2)] == ("number", "3")
