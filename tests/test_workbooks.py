@@ -166,3 +166,21 @@ def test_text_starting_with_equals_stays_text(tmp_path):
     sheet.close()
     cells = {(r, c): (k, v) for _, r, c, _, k, v in workbook_cells("x", buf.getvalue())}
     assert cells[(2, 1)] == ("text", "=SUM(A1:A2)") and cells[(2, 2)] == ("number", "3")
+
+
+def test_workbook_report_rows_follow_sheet_rows(spark, sf001, tmp_path):
+    from admitledger.plans.workbook_report import run_workbook_report
+    from admitledger.sources.extracts import read_table
+    uploads = read_table(spark, sf001, "uploads")
+    report_path, manifest_path = run_workbook_report(spark, uploads, str(tmp_path / "run"))
+    report = spark.read.parquet(report_path)
+    cells = spark.read.parquet(str(tmp_path / "run" / "cells"))
+    banner = uploads.where("form_field = 'banner_file'").select("upload_id", "request_id")
+    last = (cells.join(banner, "upload_id").groupBy("request_id")
+            .agg({"sheet_row": "max"}).collect())
+    expected = {r["request_id"]: r["max(sheet_row)"] - 1 for r in last}
+    got = {r["request_id"]: r["count"] for r in report.groupBy("request_id").count().collect()}
+    assert got == expected
+    assert report.where("COMMISSIONABLE_AMOUNT < 0 OR AGENT_CODE IS NULL").count() == 0
+    manifest = spark.read.parquet(manifest_path)
+    assert manifest.agg({"data_rows": "sum"}).collect()[0][0] == sum(expected.values())
