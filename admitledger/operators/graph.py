@@ -8,7 +8,7 @@ component's smallest node.  Pointer jumping lets labels travel along chains
 in logarithmically many rounds rather than one hop per round.
 
 Each round is a few joins and a grouped ``min`` (partial aggregation absorbs
-hub nodes).  The round's labels are checkpointed to the session's checkpoint
+hub nodes).  The round's labels are written as a table in the shared work
 folder, so the plan does not grow with the number of rounds and a lost
 executor recomputes at most one round.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitledger.session import checkpoint_dir
+from admitledger.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -29,14 +29,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     allowed.  Returns (node, component).  Raises if the labels have not
     settled after ``max_rounds`` rounds, rather than returning a partial answer.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    both = materialize(both, "components")
     labels = both.select(F.col("a").alias("node")).distinct().withColumn(
-        "label", F.col("node")).checkpoint()
+        "label", F.col("node"))
+    labels = materialize(labels, "components")
 
     for _ in range(max_rounds):
         # smallest label among the node and its neighbours
@@ -47,7 +46,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         parents = lowered.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = lowered.join(parents, lowered["label"] == parents["_p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped, "components")
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped

@@ -114,3 +114,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, job: str):
+    """Write ``df`` as a Parquet table in a fresh folder of the shared work area and read it back.
+
+    This cuts lineage in one columnar pass (an RDD checkpoint computes its
+    input twice), and the written table survives the loss of any executor.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
