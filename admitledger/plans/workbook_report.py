@@ -73,33 +73,48 @@ def _typed_value(name: str, cell: Column) -> Column:
                                                                 value)
 
 
+def _padding(name: str) -> Column:
+    """Value of a column the workbook lacks: '--' for text, null for typed columns."""
+    if name in TIMESTAMP_COLUMNS:
+        return F.lit(None).cast("timestamp_ntz")
+    if name in INTEGER_COLUMNS:
+        return F.lit(None).cast("bigint")
+    if name in MONEY_COLUMNS:
+        return F.lit(None).cast("decimal(18,2)")
+    return F.lit("--")
+
+
 def typed_extract(cells: DataFrame, uploads: DataFrame, form_field: str) -> DataFrame:
     """One typed row per sheet row (2 to the last non-empty row) of a form field's workbooks.
 
-    A column present twice in one workbook takes its first position.
-    Columns the workbook lacks are left out, for the report's own padding.
+    A column present twice in one workbook takes its first position; a column
+    a workbook lacks is padded ('--' for text, null for typed columns).
     """
     wanted = FORM_COLUMNS[form_field]
     ups = uploads.where(F.col("form_field") == form_field).select(
         "upload_id", "request_id", F.col("file_name").alias("source_file"))
     mine = cells.join(ups.select("upload_id"), "upload_id")
-    named = mine.withColumn("_name", typed_header("header"))
-    present = (named.where(F.col("sheet_row") == 1).select("upload_id", "_name").distinct())
-    body = named.where(F.col("sheet_row") >= 2)
-    picked = body.groupBy("upload_id", "sheet_row").agg(*[
-        F.min(F.when(F.col("_name") == F.lit(c), F.struct("col_no", "kind", "value"))).alias(c)
-        for c in wanted])
+    # header names are per column, so only the header row is canonicalised
+    header = mine.where(F.col("sheet_row") == 1).select(
+        "upload_id", "col_no", typed_header("header").alias("_name"))
+    first_pos = (header.where(F.col("_name").isin(*wanted))
+                 .groupBy("upload_id", "_name").agg(F.min("col_no").alias("col_no")))
+    present = first_pos.groupBy("upload_id").agg(F.collect_set("_name").alias("_present"))
+    body = mine.where(F.col("sheet_row") >= 2)
+    picked = (body.join(first_pos, ["upload_id", "col_no"])
+              .groupBy("upload_id", "sheet_row")
+              .agg(F.map_from_entries(F.collect_list(
+                  F.struct("_name", F.struct("kind", "value")))).alias("_cells")))
     last_row = body.groupBy("upload_id").agg(F.max("sheet_row").alias("_last"))
     rows = last_row.select("upload_id", F.explode(F.sequence(F.lit(2), F.col("_last")))
                            .alias("sheet_row"))
-    full = rows.join(picked, ["upload_id", "sheet_row"], "left").join(ups, "upload_id")
-    typed = full.select("request_id", "source_file", F.col("sheet_row").cast("bigint")
-                        .alias("source_row"), "upload_id",
-                        *[_typed_value(c, F.col(c)).alias(c) for c in wanted])
-    # keep only the columns some workbook of this form actually has
-    has = {r["_name"] for r in present.where(F.col("_name").isin(*wanted)).collect()}
-    return typed.select("request_id", "source_file", "source_row",
-                        *[c for c in wanted if c in has])
+    full = (rows.join(picked, ["upload_id", "sheet_row"], "left")
+            .join(present, "upload_id", "left").join(ups, "upload_id"))
+    has = F.coalesce(F.col("_present"), F.array().cast("array<string>"))
+    return full.select(
+        "request_id", "source_file", F.col("sheet_row").cast("bigint").alias("source_row"),
+        *[F.when(F.array_contains(has, c), _typed_value(c, F.col("_cells")[c]))
+          .otherwise(_padding(c)).alias(c) for c in wanted])
 
 
 def run_workbook_report(spark: SparkSession, uploads: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -110,15 +125,6 @@ def run_workbook_report(spark: SparkSession, uploads: DataFrame, out_dir: str) -
     apps = typed_extract(cells, uploads, "banner_file")
     agents = typed_extract(cells, uploads, "dynamics_file")
     fees = typed_extract(cells, uploads, "fee04_file")
-    for name in ("banner_id", *AGENT_FIELDS):
-        if name not in agents.columns:
-            agents = agents.withColumn(name, F.lit(None).cast("bigint" if name == "banner_id"
-                                                              else "string"))
-    for name in FEE_COLUMNS:
-        if name not in fees.columns:
-            fees = fees.withColumn(name, F.lit("--") if name not in INTEGER_COLUMNS | MONEY_COLUMNS
-                                   else F.lit(None).cast("bigint" if name in INTEGER_COLUMNS
-                                                         else "decimal(18,2)"))
     report = build_enrolment_report(apps, agents, fees, extra_keys=("request_id",))
     report_path = f"{out_dir}/report"
     report.write.mode("overwrite").partitionBy("request_id").parquet(report_path)
