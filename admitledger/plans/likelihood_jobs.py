@@ -26,6 +26,7 @@ from admitledger.functions.programmes import summer_school_flag
 from admitledger.functions.text import strip_ws
 from admitledger.operators.fees import fee_metrics
 from admitledger.operators.relational import dedupe_agents, join_agents, join_fee_metrics
+from admitledger.session import materialize, run_folder
 from admitledger.sources.extracts import read_extracts
 
 CATEGORICAL = ("f_level", "f_faculty", "f_decision", "f_status", "f_campus", "f_domicile",
@@ -65,18 +66,27 @@ def application_features(apps: DataFrame, agents: DataFrame, fees: DataFrame) ->
 
 
 def likelihood_pipeline(reg_param: float = 0.1) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC),
                                 outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, tol=1e-4,
                                regParam=reg_param, standardization=False)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_likelihood(features: DataFrame) -> PipelineModel:
-    return likelihood_pipeline().fit(features.where(F.col("label").isNotNull()))
+    """Fit on the decided rows; the model is saved to the work folder and loaded back.
+
+    The loaded model carries no training summary, whose reference to the
+    session would otherwise travel with the scoring tasks.
+    """
+    fitted = likelihood_pipeline().fit(features.where(F.col("label").isNotNull()))
+    path = run_folder(features.sparkSession, "likelihood_model")
+    fitted.write().save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -87,7 +97,8 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def enrolment_likelihood(apps: DataFrame, agents: DataFrame, fees: DataFrame) -> DataFrame:
     """Probability of ending 'EN' for every open application, learned from decided ones."""
-    features = application_features(apps, agents, fees)
+    # the joins behind the features run once; fitting makes several passes
+    features = materialize(application_features(apps, agents, fees), "likelihood_features")
     model = fit_likelihood(features)
     return score(model, features.where(F.col("label").isNull()))
 
