@@ -127,7 +127,8 @@ def run_workbook_report(spark: SparkSession, uploads: DataFrame, out_dir: str) -
     fees = typed_extract(cells, uploads, "fee04_file")
     report = build_enrolment_report(apps, agents, fees, extra_keys=("request_id",))
     report_path = f"{out_dir}/report"
-    report.write.mode("overwrite").partitionBy("request_id").parquet(report_path)
+    report.hint("rebalance", "request_id").write.mode("overwrite") \
+        .partitionBy("request_id").parquet(report_path)
     written = spark.read.parquet(report_path)
     ordered = written.select("request_id", "source_file", "source_row",
                              *[n for n, _ in REPORT_COLUMNS])
