@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the agent audits."""
+"""DuckDB statements of what is returned by the agent audits."""
 
 from admitledger.plans.report_sql import AGENTS_FIRST_CTE, blank_sql, trimmed_sql
 

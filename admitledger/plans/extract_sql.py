@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the records- and CRM-extract jobs."""
+"""DuckDB statements of what is returned by the records- and CRM-extract jobs."""
 
 from admitledger.plans.report_sql import (
     PRE_SESSIONAL_LIST,

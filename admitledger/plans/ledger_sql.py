@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ledger jobs."""
+"""DuckDB statements of what is returned by the ledger jobs."""
 
 FILTER_ENROLLED_FEES_SQL = "SELECT * FROM fee_lines WHERE enrolment_status = 'EN'"
 

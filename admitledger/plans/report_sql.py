@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report queries, used to test the Spark jobs.
+"""DuckDB statements of what the report queries return, used to test the Spark jobs.
 
 Each statement reads the extract tables as views named ``applications``,
 ``agent_links`` and ``fee_lines`` and states what its query returns, written

@@ -1,6 +1,6 @@
 """Typed extract tables: declared schemas and readers.
 
-Each extract is a declared contract: column names, Spark types and a policy
+Each extract has a declared schema: column names, Spark types and a policy
 for missing columns.  Readers select only the columns a job asks for, so the
 Parquet scan reads just those columns and filters can reach it.
 """

@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_jobs_match_reference_sql(spark, name, job, sql, folder):
+def test_jobs_match_sql(spark, name, job, sql, folder):
     path = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, path), duck(path), sql)
 

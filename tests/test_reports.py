@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_jobs_match_reference_sql(spark, name, job, sql, folder):
+def test_report_jobs_match_sql(spark, name, job, sql, folder):
     from conftest import data_root
     import os
     path = os.path.join(data_root(), folder)
