@@ -7,17 +7,13 @@ costs nothing at run time.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from admitledger.functions.text import is_blank, normalise_header
 
-log = logging.getLogger(__name__)
-
 
 class MissingColumnsError(ValueError):
     """Raised when required columns are absent; the message names all of them."""

@@ -34,7 +34,7 @@ from admitledger.plans.reports import (
     build_net_fee_report,
     net_report_summary_columns,
 )
-from admitledger.rules import AGENT_FIELDS, DEFAULT_RULES, MONEY_COLUMNS, ReportRules
+from admitledger.rules import DEFAULT_RULES, MONEY_COLUMNS, ReportRules
 from admitledger.session import run_folder
 from admitledger.sources.extracts import read_extracts, read_table
 
