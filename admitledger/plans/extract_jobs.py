@@ -175,3 +175,10 @@ def distinct_students_approx(apps: DataFrame, relative_error: float = 0.01) -> D
 
 def distinct_students_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_students_approx(_apps(spark, data_dir))
+
+
+def rename_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records extract renamed to report headers by a plain map; absent sources are ignored."""
+    from admitledger.operators.conform import rename_columns
+    from admitledger.rules import OLDER_HEADER_MAP
+    return rename_columns(_apps(spark, data_dir), OLDER_HEADER_MAP, trim_headers=True)

@@ -167,3 +167,15 @@ SELECT c.column_name, c.rows, c.distinct_values,
             ELSE 'string' END AS target_type
 FROM counts c LEFT JOIN ints i ON c.column_name = i.column_name
 """
+
+RENAME_COLUMNS_SQL = """
+SELECT request_id, source_file, source_row, agency_code, agency_name, id,
+       application_date AS APPLICATION_DATE, entry_term AS ENTRY_TERM,
+       domicile_desc AS COUNTRY_OF_DOMICILE, residence_description AS RESIDENCY_DESCRIPTION,
+       levl_code AS LEVEL, faculty_name AS FACULTY, program AS PROGRAMME_NAME,
+       program_description AS PROGRAMME_DESCRIPTION, oncampus AS MODE,
+       latest_decision AS DECISION, apdc_desc2 AS DECISION_DESCRIPTION,
+       decision_date AS DECISION_DATE, ests_code AS ESTS_CODE, ests_desc AS ESTS_DESC,
+       last_institution_code AS LAST_INSTITUTION_CODE, resd_desc, registration_code
+FROM applications
+"""

@@ -145,3 +145,44 @@ def workbook_enrolment_report_job(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(report_path).select(
         F.col("request_id").cast("string").alias("request_id"), "source_file", "source_row",
         *[n for n, _ in REPORT_COLUMNS])
+
+
+# ---------------------------------------------------------------- conformance views
+
+def _parsed_cells(spark: SparkSession, uploads: DataFrame) -> DataFrame:
+    path = f"{run_folder(spark, 'workbook_cells')}/cells"
+    read_workbook_cells(uploads).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def pad_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records workbooks as typed rows of the current layout; absent columns padded.
+
+    A column a workbook lacks is '--' when it is text and null when typed.
+    """
+    uploads = read_table(spark, data_dir, "uploads")
+    return typed_extract(_parsed_cells(spark, uploads), uploads, "banner_file")
+
+
+def _ledger_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    uploads = read_table(spark, data_dir, "uploads")
+    lines = typed_extract(_parsed_cells(spark, uploads), uploads, "fee04_file")
+    return lines.select("request_id", "source_file", "source_row", "student_id", "programme",
+                        "original_transaction_value")
+
+
+def coerce_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger workbook numbers parsed from their cells: whole numbers and amounts, junk as null."""
+    return _ledger_numbers(spark, data_dir)
+
+
+def coerce_zero_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As coerce_numeric, with junk and empty cells read as 0."""
+    nums = _ledger_numbers(spark, data_dir)
+    zero = F.lit(0).cast("bigint")
+    return nums.select(
+        "request_id", "source_file", "source_row",
+        F.coalesce("student_id", zero).alias("student_id"),
+        F.coalesce("programme", zero).alias("programme"),
+        F.coalesce("original_transaction_value", F.lit(0).cast("decimal(18,2)"))
+        .alias("original_transaction_value"))
