@@ -182,3 +182,15 @@ def rename_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from admitledger.operators.conform import rename_columns
     from admitledger.rules import OLDER_HEADER_MAP
     return rename_columns(_apps(spark, data_dir), OLDER_HEADER_MAP, trim_headers=True)
+
+
+def write_narrowed(df: DataFrame, path: str) -> DataFrame:
+    """Profile ``df``, cast it to the chosen storage types and write it as a Parquet table.
+
+    Only the profile (one row per column) reaches the driver; 'category'
+    columns stay text, which Parquet stores dictionary-encoded.
+    """
+    from admitledger.operators.conform import apply_narrowing
+    profile = narrow_profile(df).collect()
+    apply_narrowing(df, profile).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

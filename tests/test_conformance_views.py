@@ -63,3 +63,13 @@ def test_absent_columns_are_padded(spark, sf001):
         if "decision_date" not in present:
             assert r["decision_date"] is None
     assert checked > 0
+
+
+def test_write_narrowed_keeps_values(spark, sf001, tmp_path):
+    from conftest import spark_rows
+    apps = read_table(spark, sf001, "applications")
+    written = ej.write_narrowed(apps, str(tmp_path / "narrow"))
+    types = dict(written.dtypes)
+    assert types["source_row"] in ("smallint", "int") and types["id"] == "int"
+    cast_back = written.select(*[written[c].cast(t).alias(c) for c, t in apps.dtypes])
+    assert spark_rows(cast_back) == spark_rows(apps)
