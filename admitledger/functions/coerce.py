@@ -56,7 +56,7 @@ def missing_to_null(c) -> Column:
     return F.when(~strip_ws(c).isin(*MISSING_TEXT), c)
 
 
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
+_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
 _MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 

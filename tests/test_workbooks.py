@@ -100,11 +100,12 @@ def test_scan_headers_and_dates(spark, uploads):
 
 def test_text_dates(spark):
     from admitledger.functions.coerce import parse_text_timestamp
-    values = ["2024-03-04", "2024-3-4 5:06:07", " 3/4/2024 ", "03/04/2024", "2024-02-30", "TBC", None]
+    values = ["2024-03-04", "2024-3-4 5:06:07", " 3/4/2024 ", "03/04/2024", "2024-02-30", "TBC", None,
+              "2024-03-04T05:06:07"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_text_timestamp("v")).collect()]
     assert got == [dt.datetime(2024, 3, 4), dt.datetime(2024, 3, 4, 5, 6, 7), dt.datetime(2024, 3, 4),
-                   dt.datetime(2024, 3, 4), None, None, None]
+                   dt.datetime(2024, 3, 4), None, None, None, None]
 
 
 def test_real_uploads_parse(spark, sf001):
