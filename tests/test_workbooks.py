@@ -67,6 +67,12 @@ def test_cells_of_hand_written_workbook():
     assert (5, 1) not in cells and all(r != 3 for r, _ in cells)
 
 
+def test_number_text():
+    from admitledger.sources.xlsx_read import format_number
+    assert [format_number(v) for v in (12.0, 2.5, 0.1, 1e-05, 1e20, -3.25)] == \
+        ["12", "2.5", "0.1", "0.00001", "100000000000000000000", "-3.25"]
+
+
 def test_header_names_follow_position():
     assert header_names({1: "a", 2: "a", 4: "a.1", 5: "a"}, 5) == ["a", "a.1", "Unnamed: 2", "a.1.1", "a.2"]
     assert serial_to_text(0.5) == "1899-12-30 12:00:00"
