@@ -1,16 +1,14 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled by
-itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label.  Labels only decrease and stay
-inside the component, so the fixed point labels every node with its
-component's smallest node.  Pointer jumping lets labels travel along chains
-in logarithmically many rounds rather than one hop per round.
-
-Each round is a few joins and a grouped ``min`` (partial aggregation absorbs
-hub nodes).  The round's labels are written as a table in the shared work
-folder, so the plan does not grow with the number of rounds and a lost
-executor recomputes at most one round.
+Large stars and small stars alternate (Kiveris et al., Connected Components in MapReduce and Beyond,
+2014): a large star links a node's larger neighbours to its smallest one, a small star its smaller
+neighbours and itself.  Both keep the components and bring the edges closer to one star around each
+component's smallest node, in O(log^2 n) rounds whatever the order of the nodes.  The loop ends when a
+round changes nothing.
+
+Each star is a grouped ``min`` joined back to the edges; a hub's edges lie on the side of the join that
+adaptive execution can split.  Every round's edges are written as a table in the shared work folder, so
+plans stay short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -18,38 +16,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitledger.session import materialize
+from admitledger.session import discard, materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def _stars(edges: DataFrame) -> DataFrame:
+    """One large star and one small star round over edges (a, b) with a > b."""
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+    large = large.distinct()
+    least = large.groupBy("a").agg(F.min("b").alias("m"))
+    small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return small.union(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label each node with the smallest node of its component.
 
-    ``edges`` holds one row per undirected edge; self loops and repeats are
-    allowed.  Returns (node, component).  Raises if the labels have not
-    settled after ``max_rounds`` rounds, rather than returning a partial answer.
+    ``edges`` holds one row per undirected edge; self loops and repeats are allowed, edges with a null end
+    are ignored.  Returns (node, component).
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both, "components")
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn(
-        "label", F.col("node"))
-    labels = materialize(labels, "components")
-
-    for _ in range(max_rounds):
-        # smallest label among the node and its neighbours
-        via_edges = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed(
-            "label", "nb_label"), "b").select(F.col("a").alias("node"), F.col("nb_label").alias("label"))
-        lowered = labels.union(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        # pointer jumping: take the label of the label
-        parents = lowered.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = lowered.join(parents, lowered["label"] == parents["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        jumped = materialize(jumped, "components")
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    pairs = materialize(pairs.distinct(), "components")
+    nodes = pairs.where("a = b").select("a", "b")
+    current = materialize(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                          .distinct(), "components")
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    before = state(current)
+    while before[0]:
+        following = materialize(_stars(current), "components")
+        discard(current)
+        current, now = following, state(following)
+        if now == before:
+            break
+        before = now
+    roots = current.select(F.col("b").alias("a"), "b").union(nodes.join(current, "a", "left_anti"))
+    return current.union(roots).distinct().select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -124,4 +124,19 @@ def materialize(df, job: str):
     """
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._made_at = path
+    return table
+
+
+def discard(table) -> None:
+    """Delete the files of a table that :func:`materialize` wrote in this process.
+
+    For tables that nothing will read again; other DataFrames are left alone.
+    """
+    path = getattr(table, "_made_at", None)
+    if path is None:
+        return
+    jvm = table.sparkSession._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
