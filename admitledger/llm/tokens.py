@@ -13,42 +13,73 @@ from collections.abc import Sequence
 import numpy as np
 
 _CUT = re.compile(r"(?<=\S) ")
+#: Inside a piece, letters and these marks never share a token.  An apostrophe may, and so may white space.
+_LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"""!"#$%&()*+,\-./:;<=>?@|"""
+_PARTS = re.compile(rf"(?<=[{_LETTER}])(?=[{_MARK}\n])|(?<=[{_MARK}])(?=[{_LETTER}])")
 _encoders: dict[tuple[str, int], "PieceEncoder"] = {}
 
 
 class PieceEncoder:
     """Encodes texts with the tokenizers file at ``path``, without special tokens added.
 
-    ``keep`` is the number of pieces that the cache may hold between calls.
+    New pieces are put together from words and marks, of which the new ones are encoded as one text, parted by
+    a special token of the vocabulary.  ``keep`` is the number of pieces, and of parts, to hold between calls.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 500_000, separator: str = "<|endoftext|>"):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
         self.keep = keep
         self.cache: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        ids = [e.ids for e in self.tokenizer.encode_batch(["A", " a"], add_special_tokens=False)]
+        self.plain = ids[0] == ids[1]  # neither case nor spaces matter
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        """Ids of pieces, by way of their parts."""
+        if self.plain:
+            pieces = [p.strip(" ").lower() if p.isascii() else p for p in pieces]
+        if any(self.separator in p for p in pieces):
+            return self._encoded(pieces)
+        split = [_PARTS.split(p) for p in pieces]
+        if len(self.parts) > self.keep:
+            self.parts = {}
+        known = self.parts
+        new = list(set().union(*split).difference(known))
+        known.update(zip(new, self._encoded(new)))
+        return [b"".join([known[x] for x in parts]) for parts in split]
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        if self.separator_id is None or any(self.separator in p for p in pieces):
+            return [np.array(e.ids, self.dtype).tobytes()
+                    for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        out = []
+        for at in range(0, len(pieces), 4096):
+            joined = self.separator.join([*pieces[at:at + 4096], ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
+            raw, size = ids.tobytes(), self.dtype.itemsize
+            ends = (np.flatnonzero(ids == self.separator_id) * size).tolist()
+            out += [raw[a:b] for a, b in zip([0, *[e + size for e in ends]], ends)]
+        return out
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text; null counts as an empty text."""
-        split = []
-        for text in texts:
-            pieces = (text or "").split(" ")
-            if any(not p or p[-1].isspace() for p in pieces[:-1]):
-                pieces = _CUT.split(text)
-            split.append(pieces)
+        split = [(text or "").split(" ") for text in texts]
+        inner = set().union(*(p[:-1] for p in split))
+        unsafe = {p for p in inner if not p or p[-1].isspace()}
+        if unsafe:
+            split = [p if unsafe.isdisjoint(p[:-1]) else _CUT.split(text) for p, text in zip(split, texts)]
         known = self.cache
         wanted = set().union(*(p[1:] for p in split))
-        new = [p for p in wanted if p not in known]
-        known.update(zip(new, self._ids([" " + p for p in new])))
-        first = self._ids([p[0] for p in split])
-        out = [np.frombuffer(f + b"".join(map(known.__getitem__, p[1:])), self.dtype) for f, p in zip(first, split)]
+        new = list(wanted.difference(known))
+        ids = self._ids([" " + p for p in new] + [p[0] for p in split])
+        known.update(zip(new, ids))
+        out = [np.frombuffer(first + b"".join(map(known.__getitem__, p[1:])), self.dtype)
+               for first, p in zip(ids[len(new):], split)]
         if len(known) > self.keep:
             self.cache = {p: known[p] for p in wanted.difference(new)}
         return out
