@@ -116,14 +116,14 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def materialize(df, job: str):
+def materialize(df, job: str, compression: str = "snappy"):
     """Write ``df`` as a Parquet table in a fresh folder of the shared work area and read it back.
 
     This cuts lineage in one columnar pass (an RDD checkpoint computes its
     input twice), and the written table survives the loss of any executor.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table._made_at = path
     return table
