@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from admitledger.llm.tables import read
 from admitledger.llm.tokens import encoder
 from admitledger.llm.words import blocks as text_blocks
-from admitledger.session import run_folder, ship_package
+from admitledger.session import discard, materialize, run_folder, ship_package
 
 END_ID = 2
 LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4))) & 3).astype(np.uint8) + 1
@@ -48,19 +48,19 @@ def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
-def _counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def _token_counts(blocks: DataFrame) -> DataFrame:
+    """(token, n) over blocks of ids."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int64)
+        total = np.zeros(1, np.int64)
         for frame in frames:
-            texts = frame.text.tolist()
-            for part in text_blocks(texts):
-                n = np.bincount(np.concatenate(encoder(tokenizer).encode(texts[part])))
-                total = np.pad(total, (0, max(0, len(n) - len(total))))
-                total[:len(n)] += n
+            for data in frame.ids:
+                n = np.bincount(np.frombuffer(data, "<u4"), minlength=len(total))
+                n[:len(total)] += total
+                total = n
         used = np.flatnonzero(total)
         yield pd.DataFrame({"token": used, "n": total[used]})
 
-    return docs.select("text").mapInPandas(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return blocks.select("ids").mapInPandas(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -74,30 +74,37 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    counts = _counts(docs, tokenizer).collect()
-    by_rank = [end_id] + [r.token for r in sorted(counts, key=lambda r: (-r.n, r.token)) if r.token != end_id]
-    spark.createDataFrame(pd.DataFrame({"rank": range(len(by_rank)), "token": by_rank})).coalesce(1).write.parquet(
-        f"{path}/ranks")
-    rank_of = np.zeros(max(by_rank) + 1, np.uint32)
-    rank_of[by_rank] = np.arange(len(by_rank))
-    shared = spark.sparkContext.broadcast(rank_of)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokenise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = 0
         for frame in frames:
             texts = frame.text.tolist()
             for part in text_blocks(texts):
                 ids = [np.append(x, x.dtype.type(end_id)) for x in encoder(tokenizer).encode(texts[part])]
-                control, data = encode(shared.value[np.concatenate(ids)])
                 sizes = [len(x) for x in ids]
                 keys = [None if pd.isna(k) else int(k) for k in frame.key.iloc[part]]
-                yield pd.DataFrame({"before": [before], "keys": [keys], "sizes": [sizes], "control": [control],
-                                    "data": [data]})
+                yield pd.DataFrame({"before": [before], "keys": [keys], "sizes": [sizes],
+                                    "ids": [np.concatenate(ids).astype("<u4").tobytes()]})
                 before += sum(sizes)
 
     ordered = docs.repartitionByRange("key").sortWithinPartitions("key")
-    made = ordered.mapInPandas(run, "before long, keys array<long>, sizes array<int>, control binary, data binary")
-    made.withColumn("shard", F.spark_partition_id()).write.option("compression", "none").parquet(f"{path}/blocks")
+    plain = materialize(ordered.mapInPandas(tokenise, "before long, keys array<long>, sizes array<int>, ids binary").withColumn(
+        "shard", F.spark_partition_id()), "token-files", compression="zstd")
+    counts = _token_counts(plain).collect()
+    by_rank = [r.token for r in sorted(counts, key=lambda r: (-r.n, r.token))]
+    spark.createDataFrame(pd.DataFrame({"rank": range(len(by_rank)), "token": by_rank}), "rank int, token long").coalesce(
+        1).write.parquet(f"{path}/ranks")
+    rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
+    rank_of[by_rank] = np.arange(len(by_rank))
+    shared = spark.sparkContext.broadcast(rank_of)
+
+    @F.pandas_udf("control binary, data binary")
+    def coded(ids: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([encode(shared.value[np.frombuffer(x, "<u4")]) for x in ids], columns=["control", "data"])
+
+    plain.select("shard", "before", "keys", "sizes", coded("ids").alias("c")).select(
+        "shard", "before", "keys", "sizes", "c.*").write.option("compression", "zstd").parquet(f"{path}/blocks")
+    discard(plain)
     return path
 
 
