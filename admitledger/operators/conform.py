@@ -127,32 +127,20 @@ def rename_columns(df: DataFrame, mapping: dict | Sequence[tuple[str, str]],
     return df.select(*cols)
 
 
-def _trim_names(p: Projection) -> Projection:
-    p.items = [(n.strip(), e, t) for n, e, t in p.items]
-    return p
-
-
 def rename_keep_target(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
     """Trim headers, then rename by map.  An existing target wins and its source is dropped."""
     return keep_target_projection(Projection.of(df), mapping).apply(df)
 
 
 def keep_target_projection(p: Projection, mapping: Sequence[tuple[str, str]]) -> Projection:
-    p = _trim_names(p)
-    names = p.names
-    renames: dict[str, str] = {}
-    dropped: set[str] = set()
-    for src, dst in mapping:
-        if src not in names or src == dst or src in dropped:
-            continue
-        if dst in names:
-            dropped.add(src)
-            continue
-        renames[src] = dst
-    p.drop(*dropped)
-    for old, new in renames.items():
-        p.rename(old, new)
-    return p
+    """Each output name belongs to the column that has it already, else to the first one mapped to it."""
+    target_of = {source: target for source, target in mapping if source != target}
+    columns = [(name.strip(), expr, kind) for name, expr, kind in p.items]
+    owner = {name: name for name, _, _ in columns}
+    for name, _, _ in columns:
+        owner.setdefault(target_of.get(name, name), name)
+    return Projection((target_of.get(name, name), expr, kind) for name, expr, kind in columns
+                      if owner[target_of.get(name, name)] == name)
 
 
 def rename_coalesce(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
@@ -167,28 +155,29 @@ def rename_coalesce(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFr
 
 
 def coalesce_projection(p: Projection, mapping: Sequence[tuple[str, str]]) -> Projection:
-    p = _trim_names(p)
-    for src, dst in mapping:
-        by_norm = {normalise_header(c): c for c in p.names}
-        src_col = by_norm.get(normalise_header(src))
-        dst_col = by_norm.get(normalise_header(dst))
-        if src_col is None and dst_col is None:
-            continue
-        if src_col is not None and dst_col is not None:
-            if src_col != dst_col:
-                target, source = p.expr(dst_col), p.expr(src_col)
-                typ = p.type_of(dst_col)
-                if typ != p.type_of(src_col):
-                    target, source, typ = target.cast("string"), source.cast("string"), "string"
-                p.put(dst_col, F.when(is_blank(target), source).otherwise(target), typ)
-                p.drop(src_col)
-            if dst_col != dst:
-                p.rename(dst_col, dst)
-            continue
-        present = src_col if src_col is not None else dst_col
-        if present != dst:
-            p.rename(present, dst)
-    return p
+    """One expression per output column, over the columns that feed it in order of preference."""
+    feeds = {normalise_header(name): [i] for i, (name, _, _) in enumerate(p.items)}
+    spelling: dict[int, str] = {}
+    for source, target in ((normalise_header(s), t) for s, t in mapping):
+        key = normalise_header(target)
+        if source != key:
+            feeds[key] = feeds.get(key, []) + feeds.pop(source, [])
+        if feeds.get(key):
+            spelling[feeds[key][0]] = target
+    merged = {chain[0]: chain for chain in feeds.values() if chain}
+    absorbed = {i for chain in merged.values() for i in chain[1:]}
+    return Projection((spelling.get(i, name.strip()), *_first_filled([p.items[k] for k in merged.get(i, [i])]))
+                      for i, (name, _, _) in enumerate(p.items) if i not in absorbed)
+
+
+def _first_filled(columns: Sequence[tuple]) -> tuple:
+    """Value and type of the first column that is not blank; the last one's value if all are."""
+    kinds = {kind for _, _, kind in columns}
+    kind = kinds.pop() if len(kinds) == 1 else "string"
+    *preferred, value = [expr if len(columns) == 1 or not kinds else expr.cast("string") for _, expr, _ in columns]
+    for expr in reversed(preferred):
+        value = F.when(is_blank(expr), value).otherwise(expr)
+    return value, kind
 
 
 def column_fallback(df: DataFrame, targets: Sequence[tuple[str, Sequence[str]]],

@@ -100,6 +100,25 @@ def dedupe_agents(agents: DataFrame, extra_keys: Sequence[str] = ()) -> DataFram
 
 # ---------------------------------------------------------------- joins
 
+SPLIT = "_split"
+
+
+def with_split(df: DataFrame, id_col: str) -> DataFrame:
+    """Add the second join key: 0, or a hash of the row's place for a null id.
+
+    Null ids match nothing, yet a join on the id alone sends all of them to one task.
+    """
+    if SPLIT in df.columns:
+        return df
+    place = [c for c in ORDER_COLUMNS if c in df.columns] or df.columns
+    return df.withColumn(SPLIT, F.when(F.col(id_col).isNull(), F.xxhash64(*place)).otherwise(F.lit(0).cast("bigint")))
+
+
+def _no_split(key: str) -> Column:
+    """0 for every key, in a form that stays a join key."""
+    return F.pmod(F.xxhash64(key), F.lit(1).cast("bigint"))
+
+
 def _equal_keys(left: DataFrame, right: DataFrame, pairs) -> Column:
     cond = None
     for lk, rk in pairs:
@@ -124,10 +143,12 @@ def join_agents(apps: DataFrame, agents_first: DataFrame, fields: Sequence[str]
     matched = tap("agents_deduplicated_keyed", right.where(F.col("_agent_key").isNotNull()))
     pairs = [(k, k) for k in extra_keys] + [(id_col, "_agent_key")]
     right_named = matched.select(*[F.col(k).alias(f"_rk_{k}") for k in extra_keys],
-                                 "_agent_key", *fields)
+                                 "_agent_key", _no_split("_agent_key").alias("_right_split"), *fields)
+    split_here = [SPLIT] if SPLIT not in apps.columns else []
+    apps = with_split(apps, id_col)
     cond = _equal_keys(apps, right_named, [(lk, f"_rk_{rk}" if rk in extra_keys else rk)
-                                           for lk, rk in pairs])
-    out = apps.join(right_named, cond, "left").drop("_agent_key",
+                                           for lk, rk in pairs] + [(SPLIT, "_right_split")])
+    out = apps.join(right_named, cond, "left").drop("_agent_key", "_right_split", *split_here,
                                                     *[f"_rk_{k}" for k in extra_keys])
     if not match_null_keys:
         return out
@@ -154,10 +175,12 @@ def join_fee_metrics(df: DataFrame, metrics: DataFrame, id_col: str = "id",
                      key: str = "student_id", extra_keys: Sequence[str] = ()) -> DataFrame:
     """Left-join per-student metrics on id = student_id; a null id never matches."""
     right = metrics.select(*[F.col(k).alias(f"_rk_{k}") for k in extra_keys],
-                           F.col(key).alias("_metric_key"),
+                           F.col(key).alias("_metric_key"), _no_split(key).alias("_right_split"),
                            *[c for c in metrics.columns if c != key and c not in extra_keys])
-    cond = _equal_keys(df, right, [(k, f"_rk_{k}") for k in extra_keys] + [(id_col, "_metric_key")])
-    return df.join(right, cond, "left").drop("_metric_key", *[f"_rk_{k}" for k in extra_keys])
+    split_here = [SPLIT] if SPLIT not in df.columns else []
+    df = with_split(df, id_col)
+    cond = _equal_keys(df, right, [(k, f"_rk_{k}") for k in extra_keys] + [(id_col, "_metric_key"), (SPLIT, "_right_split")])
+    return df.join(right, cond, "left").drop("_metric_key", "_right_split", *split_here, *[f"_rk_{k}" for k in extra_keys])
 
 
 def join_fee_lines(apps: DataFrame, lines: DataFrame, id_col: str = "id",

@@ -11,6 +11,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,48 +72,65 @@ def _completeness_rows(report_columns, metrics: dict) -> list[dict]:
     total = int(metrics["rows"])
     for i, c in enumerate(AUDITED_AGENT_COLUMNS):
         if c not in report_columns:
-            log.error("[sanity] %s missing from final report!", c)
+            log.error("report lacks the agent column %s", c)
             rows.append({"column_name": c, "present": False, "total": None, "populated": None,
                          "non_blank": None, "pct_populated": None})
             continue
         populated = int(metrics[f"populated_{i}"])
         pct = 100.0 * populated / total if total else 0.0
-        log.info("[sanity] %s: %d/%d populated (%.1f%%)", c, populated, total, pct)
+        log.info("agent column %s has a value in %d of %d rows, %.1f%%", c, populated, total, pct)
         rows.append({"column_name": c, "present": True, "total": total, "populated": populated,
                      "non_blank": int(metrics[f"non_blank_{i}"]), "pct_populated": pct})
     return rows
 
 
+def _observed(obs: Observation) -> dict | None:
+    """Metrics of an observation, or None when the plan that ran no longer held it."""
+    try:
+        return obs.get
+    except (AssertionError, Py4JJavaError, PySparkException):
+        return None
+
+
 def run_enrolment_report(apps: DataFrame, agents: DataFrame, fees: DataFrame, out_path: str,
-                         rules: ReportRules = DEFAULT_RULES) -> ReportRun:
+                         rules: ReportRules = DEFAULT_RULES, count_stages: bool = False) -> ReportRun:
     """Build the flagship report, write it as a Parquet table and audit it in the same pass.
 
-    Stage row counts and the agent-column completeness are collected with
-    observations attached to the plan, so the write is the only job.
+    The agent columns are counted at the root of the plan.  ``count_stages`` also counts the rows of every
+    stage on the way, which keeps filters from reaching the scans.  Spark removes a join branch that turns
+    out empty, with the counts in it; only such a stage is counted on its own.
     """
     observations: dict[str, Observation] = {}
-    completeness: dict = {}
+    stages: dict[str, DataFrame] = {}
+    completeness = Observation("agent_columns")
 
     def tap(stage: str, df: DataFrame) -> DataFrame:
-        obs = Observation(stage)
-        observations[stage] = obs
         if stage == "report_rows":
-            completeness["obs"] = obs
-            return df.observe(obs, *_completeness_metrics(df))
-        return df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            return df.observe(completeness, *_completeness_metrics(df))
+        if not count_stages:
+            return df
+        stages[stage], observations[stage] = df, Observation(stage)
+        return df.observe(observations[stage], F.count(F.lit(1)).alias("rows"))
 
     report = build_enrolment_report(apps, agents, fees, rules, tap=tap)
     report.write.mode("overwrite").parquet(out_path)
-    counts = {name: int(obs.get["rows"]) for name, obs in observations.items()}
+    audited = _observed(completeness)
+    if audited is None:
+        written = apps.sparkSession.read.schema(report.schema).parquet(out_path)
+        audited = written.agg(*_completeness_metrics(written)).first().asDict()
+    counts = {"report_rows": int(audited["rows"])}
+    for stage, obs in observations.items():
+        seen = _observed(obs)
+        counts[stage] = stages[stage].count() if seen is None else int(seen["rows"])
     counts["agents_deduplicated"] = (counts.pop("agents_deduplicated_keyed", 0)
                                      + counts.pop("agents_deduplicated_null", 0))
-    audit = _completeness_rows(report.columns, completeness["obs"].get)
-    return ReportRun(out_path, {s: counts.get(s, 0) for s in STAGES}, audit)
+    return ReportRun(out_path, {s: counts.get(s, 0) for s in STAGES} if count_stages else {},
+                     _completeness_rows(report.columns, audited))
 
 
-def _report_run(spark: SparkSession, data_dir: str) -> tuple[ReportRun, DataFrame]:
+def _report_run(spark: SparkSession, data_dir: str, count_stages: bool = False) -> tuple[ReportRun, DataFrame]:
     apps, agents, fees = read_extracts(spark, data_dir)
-    run = run_enrolment_report(apps, agents, fees, run_folder(spark, "enrolment_report"))
+    run = run_enrolment_report(apps, agents, fees, run_folder(spark, "enrolment_report"), count_stages=count_stages)
     return run, spark.read.parquet(run.path)
 
 
@@ -124,7 +143,7 @@ def enrolment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the flagship report, counted during its run."""
-    run, _ = _report_run(spark, data_dir)
+    run, _ = _report_run(spark, data_dir, count_stages=True)
     schema = T.StructType([T.StructField("stage", T.StringType()),
                            T.StructField("rows", T.LongType())])
     return spark.createDataFrame([(s, run.stage_counts[s]) for s in STAGES], schema)

@@ -40,12 +40,14 @@ from admitledger.operators.conform import (
 )
 from admitledger.operators.fees import fee_metrics, fee_metrics_signed, fee_net_amount
 from admitledger.operators.relational import (
+    SPLIT,
     dedupe_agents,
     fill_money_zero,
     filter_cohort_short,
     filter_enrolled_fees,
     join_agents,
     join_fee_metrics,
+    with_split,
 )
 from admitledger.rules import (
     AGENT_FIELDS,
@@ -150,9 +152,9 @@ def _load_applications(apps: DataFrame, wanted: Sequence[str], extra_keys: Seque
 def _joined(apps: DataFrame, agents: DataFrame, metrics: DataFrame, rules: ReportRules,
             extra_keys: Sequence[str], tap: Tap) -> DataFrame:
     agents_first = dedupe_agents(agents, extra_keys)
-    joined = join_agents(apps, agents_first, match_null_keys=rules.match_null_keys,
+    joined = join_agents(with_split(apps, "id"), agents_first, match_null_keys=rules.match_null_keys,
                          extra_keys=extra_keys, tap=tap)
-    joined = join_fee_metrics(joined, tap("fee_students", metrics), extra_keys=extra_keys)
+    joined = join_fee_metrics(joined, tap("fee_students", metrics), extra_keys=extra_keys).drop(SPLIT)
     return fill_money_zero(joined, MONEY_COLUMNS)
 
 

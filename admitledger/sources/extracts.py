@@ -116,8 +116,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one extract table with its declared schema (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read the declared columns that an extract table has, with their declared types.
+
+    Absent columns stay absent, so that each job can fail, skip or pad as it must.
+    """
+    path = table_path(data_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    return spark.read.schema(T.StructType([f for f in SCHEMAS[name] if f.name in present])).parquet(path)
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
