@@ -115,7 +115,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     docs = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     n_chunks, n_slots = int(chars // chunk_chars) + 1, int(chars // slot_chars) + 1
-    cuts = np.unique(docs.approxQuantile("key", [i / n_chunks for i in range(1, n_chunks)], 0.1 / n_chunks))
+    cuts = np.unique(docs.approxQuantile("key", [i / n_chunks for i in range(1, n_chunks)], 0.1 / n_chunks)
+                     if n_chunks > 1 else [])
 
     @F.pandas_udf("int")
     def chunk_of(keys: pd.Series) -> pd.Series:
