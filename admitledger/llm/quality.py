@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from admitledger.llm.labelled import fold
 from admitledger.llm.tables import read
-from admitledger.llm.words import BETWEEN_SPACES, blocks, find_words
+from admitledger.llm.words import BETWEEN_SPACES, blocks, find_words, scramble
 from admitledger.session import ship_package
 
 STATISTICS = ("words", "word_length", "word_spread", "upper", "digits", "marks", "symbols", "bars", "exclamations",
@@ -61,8 +61,8 @@ def statistics(texts: list[str | None]) -> np.ndarray:
         shouted = (capitals[words.end] - capitals[words.start]) * 2 > length
         marked = odd[words.end] > odd[words.start]
         owner = np.repeat(np.arange(n_texts), words.counts())
-        pairs = np.unique(np.stack((owner.astype(np.uint64), words.hashes)), axis=1) if len(owner) else np.zeros((2, 0))
-        distinct = np.bincount(pairs[0].astype(int), minlength=n_texts).astype(float)
+        _, one_each = np.unique(words.hashes ^ scramble(owner.astype(np.uint64)), return_index=True)
+        distinct = np.bincount(owner[one_each], minlength=n_texts).astype(float)
         lines = [(t or "").split("\n") for t in texts[part]]
         n_lines = np.array([len(x) for x in lines], float)
         own_lines = np.array([len(set(x)) for x in lines], float)
