@@ -159,6 +159,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", tiers: tuple[int,
                     yield from flushed(ready + list(packer.windows()))
                     ready, size = [], 0
         yield from flushed(ready + list(packer.windows()) + list(packer.windows(last=True)))
+        encoder(tokenizer).forget()
 
     return given.mapInArrow(run, schema)
 

@@ -26,7 +26,7 @@ class PieceEncoder:
     a special token of the vocabulary.  ``keep`` is the number of pieces, and of parts, to hold between calls.
     """
 
-    def __init__(self, path: str, keep: int = 500_000, separator: str = "<|endoftext|>"):
+    def __init__(self, path: str, keep: int = 200_000, separator: str = "<|endoftext|>"):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -39,6 +39,10 @@ class PieceEncoder:
         ids = [e.ids for e in self.tokenizer.encode_batch(["A", " a"], add_special_tokens=False)]
         self.plain = ids[0] == ids[1]  # neither case nor spaces matter
 
+    def forget(self) -> None:
+        """Free the caches, when a task has ended and the process may do other work."""
+        self.cache, self.parts = {}, {}
+
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces, by way of their parts."""
         if self.plain:

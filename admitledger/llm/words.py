@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Texts are taken in blocks of about this many characters, so memory does not grow with a batch.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 200_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
