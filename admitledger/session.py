@@ -73,6 +73,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/admitledger/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, job: str) -> str:
+    """The folder of ``job`` that later runs and sessions find again."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
+    return f"{root.removeprefix('file://').removeprefix('file:').rstrip('/')}/admitledger/{job}/lasting"
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can use the path."""
     if uri.startswith("file://"):
