@@ -4,10 +4,11 @@ Decided applications (registration code 'EN' or 'WD' once trimmed and
 upper-cased) train a logistic regression in Spark ML; open ones (any other
 code, null included) are scored.  Features describe the application (level,
 faculty, latest decision, status, campus flag, domicile, programme flags,
-application month, days to decision), its agent (which system names one) and
-its fees (tuition, scholarship); numbers are scaled to about [0, 1] and the
-model is fitted without re-standardising, so rare categories are not
-favoured by the penalty.  Category indexes are learned from the
+application month, days to decision) and its agent (which system names one).
+The fee ledger is left out: charges follow enrolment, so they would give the
+outcome away and open applications have none.  Numbers are scaled to about
+[0, 1] and the model is fitted without re-standardising, so rare categories
+are not favoured by the penalty.  Category indexes are learned from the
 training rows, with unseen values kept in an extra bucket; fitting and
 scoring run on the executors.
 """
@@ -24,24 +25,22 @@ from pyspark.sql import functions as F
 from admitledger.functions.programmes import agent_source, pre_sessional_flag, recode_level
 from admitledger.functions.programmes import summer_school_flag
 from admitledger.functions.text import strip_ws
-from admitledger.operators.fees import fee_metrics
-from admitledger.operators.relational import dedupe_agents, join_agents, join_fee_metrics
+from admitledger.operators.relational import dedupe_agents, join_agents
 from admitledger.session import materialize, run_folder
-from admitledger.sources.extracts import read_extracts
+from admitledger.sources.extracts import read_table
 
 CATEGORICAL = ("f_level", "f_faculty", "f_decision", "f_status", "f_campus", "f_domicile",
                "f_pre_sessional", "f_summer", "f_agent_source")
-NUMERIC = ("f_month", "f_days_to_decision", "f_log_tuition", "f_has_scholarship")
+NUMERIC = ("f_month", "f_days_to_decision", "f_no_decision_time")
 
 
 def _norm(c: str):
     return F.coalesce(F.upper(strip_ws(c)), F.lit("<none>"))
 
 
-def application_features(apps: DataFrame, agents: DataFrame, fees: DataFrame) -> DataFrame:
+def application_features(apps: DataFrame, agents: DataFrame) -> DataFrame:
     """One feature row per application line, with its label when decided."""
     joined = join_agents(apps, dedupe_agents(agents))
-    joined = join_fee_metrics(joined, fee_metrics(fees))
     code = F.upper(strip_ws("registration_code"))
     days = F.datediff(F.col("decision_date"), F.col("application_date"))
     return joined.select(
@@ -56,12 +55,8 @@ def application_features(apps: DataFrame, agents: DataFrame, fees: DataFrame) ->
         F.coalesce(agent_source("agency_code", "agent_code_agency_assisting_application"),
                    F.lit("none")).alias("f_agent_source"),
         (F.coalesce(F.month("application_date"), F.lit(0)) / 12.0).alias("f_month"),
-        (F.coalesce(F.least(F.greatest(days, F.lit(-1)), F.lit(730)), F.lit(-1)) / 365.0)
-        .alias("f_days_to_decision"),
-        (F.log1p(F.greatest(F.coalesce(F.col("Tuition_Fees").cast("double"), F.lit(0.0)),
-                            F.lit(0.0))) / 10.0).alias("f_log_tuition"),
-        (F.coalesce(F.col("Scholarship_Discount"), F.lit(0)) > 0).cast("double")
-        .alias("f_has_scholarship"),
+        F.coalesce(F.signum(days) * F.log1p(F.abs(days)) / 6.0, F.lit(0.0)).alias("f_days_to_decision"),
+        days.isNull().cast("double").alias("f_no_decision_time"),
     ).withColumn("f_level", F.coalesce(F.col("_lvl"), F.lit("<none>"))).drop("_lvl")
 
 
@@ -95,13 +90,13 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("enrol_probability"))
 
 
-def enrolment_likelihood(apps: DataFrame, agents: DataFrame, fees: DataFrame) -> DataFrame:
+def enrolment_likelihood(apps: DataFrame, agents: DataFrame) -> DataFrame:
     """Probability of ending 'EN' for every open application, learned from decided ones."""
     # the joins behind the features run once; fitting makes several passes
-    features = materialize(application_features(apps, agents, fees), "likelihood_features")
+    features = materialize(application_features(apps, agents), "likelihood_features")
     model = fit_likelihood(features)
     return score(model, features.where(F.col("label").isNull()))
 
 
 def enrolment_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrolment_likelihood(*read_extracts(spark, data_dir))
+    return enrolment_likelihood(read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "agent_links"))

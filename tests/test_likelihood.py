@@ -11,8 +11,8 @@ from admitledger.sources.extracts import read_extracts
 
 
 def test_scores_open_applications(spark, sf001):
-    apps, agents, fees = read_extracts(spark, sf001)
-    scored = lk.enrolment_likelihood(apps, agents, fees)
+    apps, agents, _ = read_extracts(spark, sf001)
+    scored = lk.enrolment_likelihood(apps, agents)
     code = F.upper(F.trim("registration_code"))
     open_rows = apps.where(code.isNull() | ~code.isin("EN", "WD")).count()
     assert scored.count() == open_rows
@@ -20,23 +20,20 @@ def test_scores_open_applications(spark, sf001):
                         "OR enrol_probability IS NULL").count() == 0
 
 
-def test_held_out_log_loss_not_worse_than_base_rate(spark, sf001):
-    apps, agents, fees = read_extracts(spark, sf001)
-    feats = lk.application_features(apps, agents, fees).where(F.col("label").isNotNull())
-    held = F.pmod(F.xxhash64("source_file", "source_row"), F.lit(5)) == 0
-    train, test = feats.where(~held), feats.where(held)
-    model = lk.fit_likelihood(train)
-    rate = train.agg(F.avg("label")).collect()[0][0]
-    rows = lk.score(model, test).join(test.select("source_file", "source_row", "label"),
-                                      ["source_file", "source_row"]).collect()
-    eps = 1e-9
-
-    def loss(p, y):
-        p = min(max(p, eps), 1 - eps)
-        return -(y * math.log(p) + (1 - y) * math.log(1 - p))
-
-    model_loss = sum(loss(r["enrol_probability"], r["label"]) for r in rows) / len(rows)
-    base_loss = sum(loss(rate, r["label"]) for r in rows) / len(rows)
-    assert model_loss <= base_loss * 1.02
-    mean_p = sum(r["enrol_probability"] for r in rows) / len(rows)
-    assert abs(mean_p - rate) < 0.05
+def test_learns_a_planted_signal(spark, sf001):
+    """Outcomes made up for the test: campus applicants enrol nine times in ten, others one time in ten."""
+    apps, agents, _ = read_extracts(spark, sf001)
+    dice = F.pmod(F.xxhash64("source_file", "source_row"), F.lit(10))
+    campus = F.pmod(F.xxhash64("source_row"), F.lit(2)) == 0
+    apps = apps.withColumn("oncampus", F.when(campus, "Y").otherwise("N")).withColumn(
+        "registration_code", F.when(campus == (dice > 0), "EN").otherwise("WD"))
+    rows = lk.application_features(apps, agents)
+    held = F.pmod(F.xxhash64("source_row", "source_file"), F.lit(5)) == 0
+    model = lk.fit_likelihood(rows.where(~held))
+    scored = lk.score(model, rows.where(held)).select("registration_code", "enrol_probability").collect()
+
+    def loss(chance):
+        return -sum(math.log(chance(r) if r[0] == "EN" else 1 - chance(r)) for r in scored) / len(scored)
+
+    rate = sum(r[0] == "EN" for r in scored) / len(scored)
+    assert loss(lambda r: r[1]) < 0.75 * loss(lambda r: rate)
