@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from admitledger.functions.coerce import coerce_amount, coerce_integer, missing_to_null
 from admitledger.functions.text import strip_ws
 from admitledger.plans.reports import REPORT_COLUMNS, build_enrolment_report
+from admitledger.plans.submission_jobs import TAGS
 from admitledger.plans.workbook_jobs import cell_timestamp, export_request_workbooks
 from admitledger.rules import AGENT_FIELDS, APPLICATION_COLUMNS, FEE_COLUMNS
-from admitledger.session import run_folder
+from admitledger.session import materialize, run_folder
 from admitledger.sources.extracts import read_table
 from admitledger.sources.xlsx_read import read_workbook_cells
 
@@ -139,20 +140,25 @@ def run_workbook_report(spark: SparkSession, uploads: DataFrame, out_dir: str) -
 
 
 def workbook_enrolment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-request flagship reports built from the raw uploaded workbooks."""
+    """Per-request flagship reports built from the raw uploaded workbooks, with each request's tags.
+
+    A tag is '' when it is null or the request was not submitted.
+    """
     uploads = read_table(spark, data_dir, "uploads")
     report_path, _ = run_workbook_report(spark, uploads, run_folder(spark, "workbook_report"))
-    return spark.read.parquet(report_path).select(
-        F.col("request_id").cast("string").alias("request_id"), "source_file", "source_row",
+    requests = read_table(spark, data_dir, "report_requests").dropDuplicates(["request_id"]).select(
+        "request_id", *TAGS)
+    return spark.read.parquet(report_path).withColumn("request_id", F.col("request_id").cast("string")).join(
+        requests, "request_id", "left").select(
+        "request_id", *[F.coalesce(t, F.lit("")).alias(t) for t in TAGS], "source_file", "source_row",
         *[n for n, _ in REPORT_COLUMNS])
 
 
 # ---------------------------------------------------------------- conformance views
 
-def _parsed_cells(spark: SparkSession, uploads: DataFrame) -> DataFrame:
-    path = f"{run_folder(spark, 'workbook_cells')}/cells"
-    read_workbook_cells(uploads).write.parquet(path)
-    return spark.read.parquet(path)
+def _typed_rows(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
+    uploads = read_table(spark, data_dir, "uploads").where(F.col("form_field") == field)
+    return typed_extract(materialize(read_workbook_cells(uploads), "workbook_cells"), uploads, field)
 
 
 def pad_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,13 +166,11 @@ def pad_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A column a workbook lacks is '--' when it is text and null when typed.
     """
-    uploads = read_table(spark, data_dir, "uploads")
-    return typed_extract(_parsed_cells(spark, uploads), uploads, "banner_file")
+    return _typed_rows(spark, data_dir, "banner_file")
 
 
 def _ledger_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    uploads = read_table(spark, data_dir, "uploads")
-    lines = typed_extract(_parsed_cells(spark, uploads), uploads, "fee04_file")
+    lines = _typed_rows(spark, data_dir, "fee04_file")
     return lines.select("request_id", "source_file", "source_row", "student_id", "programme",
                         "original_transaction_value")
 

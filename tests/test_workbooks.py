@@ -191,3 +191,33 @@ def test_workbook_report_rows_follow_sheet_rows(spark, sf001, tmp_path):
     assert report.where("COMMISSIONABLE_AMOUNT < 0 OR AGENT_CODE IS NULL").count() == 0
     manifest = spark.read.parquet(manifest_path)
     assert manifest.agg({"data_rows": "sum"}).collect()[0][0] == sum(expected.values())
+
+
+def test_odd_text_and_dates_read_back():
+    import io
+    import pandas as pd
+    from admitledger.sources import xlsx_read, xlsx_write
+    texts = ["x\r\ny", "_x0041_", "_x005F_x0041_", "a\x01b", "<&>", " padded "]
+    out = io.BytesIO()
+    sheet = xlsx_write.SheetWriter(out, ["text"])
+    sheet.add_frame(pd.DataFrame({"text": texts}))
+    sheet.add([texts[0]])
+    sheet.close()
+    assert [c[3] for c in xlsx_read.iter_cells(out.getvalue())] == ["text", *texts, texts[0]]
+
+
+@pytest.mark.parametrize("serial, cell", [
+    ("45000", ("date", "2023-03-15 00:00:00")), ("2958465", ("date", "9999-12-31 00:00:00")),
+    ("2958466", ("number", "2958466")), ("99999999999", ("number", "99999999999")), ("-800000", ("number", "-800000"))])
+def test_dates_outside_the_calendar_stay_numbers(serial, cell):
+    from xml.etree.ElementTree import fromstring
+    from admitledger.sources import xlsx_read
+    xml = f'<c xmlns="{xlsx_read.MAIN_NS[1:-1]}" s="1"><v>{serial}</v></c>'
+    assert xlsx_read._cell_value(fromstring(xml), [], {1}) == cell
+
+
+def test_requests_get_folders_of_their_own():
+    from admitledger.sources.xlsx_write import _folder_name
+    keys = [None, "", ".", "..", "a b", "a_b", "a/b", "%", "None"]
+    names = {_folder_name(k) for k in keys}
+    assert len(names) == len(keys) and not names & {"", ".", ".."} and not any("/" in n for n in names)
