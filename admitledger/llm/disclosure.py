@@ -12,6 +12,8 @@ can begin, so the time they take is in proportion to the text, whatever it holds
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +83,11 @@ def personal_data(text: Column) -> Column:
 
 
 def company(rows: DataFrame) -> DataFrame:
-    """(id, entity, around, term, start, stop): the words near each personal item of (id, text, spans)."""
-    item = rows.where(F.size("spans") > 0).select("id", "text", F.explode("spans").alias("s"))
+    """(id, entity, around, term, start, stop): the words near each personal item of (id, text, spans).
+
+    What stands inside another item is part of that item and no word.
+    """
+    item = rows.where(F.size("spans") > 0).select("id", blanked(F.col("text"), F.col("spans")).alias("text"), F.explode("spans").alias("s"))
     before = F.greatest(F.col("s.start") - NEAR_CHARS, F.lit(0)).cast("int")
     sides = item.select("id", F.lower("s.value").alias("entity"), F.explode(F.array(
         F.struct(before.alias("at"), F.substring("text", before + 1, F.col("s.start").cast("int") - before).alias("near"),
@@ -142,18 +147,38 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; of overlapping spans the first counts."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+    """The text with each span replaced by its kind in angle brackets.
+
+    Spans that overlap are replaced as one, from the first start to the last stop, under whichever of their
+    kinds comes first in ``KINDS``.
+    """
     names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
+    return _replaced(text, spans, lambda s: names[s["kind"]])
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all else keeps its place."""
+    return _replaced(text, spans, lambda s: F.repeat(F.lit(" "), (s["stop"] - s["start"]).cast("int")))
+
+
+def _replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
+    """The text with each union of overlapping spans replaced by what ``by`` makes of it."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+
+    def union(start: Column, stop: Column, kind: Column, parts: Column) -> Column:
+        return F.named_struct(F.lit("start"), start, F.lit("stop"), stop, F.lit("kind"), kind, F.lit("parts"), parts)
 
-    def add(done: Column, s: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        new = F.struct(s["stop"].alias("at"), F.concat(done["parts"], F.array(gap, names[s["kind"]])).alias("parts"))
-        return F.when(s["start"] >= done["at"], new).otherwise(done)
+    def add(last: Column, s: Column) -> Column:
+        gap = F.substring(text, (last["stop"] + 1).cast("int"), (s["start"] - last["stop"]).cast("int"))
+        return F.when(s["start"] >= last["stop"], union(
+            s["start"], s["stop"], s["kind"], F.concat(last["parts"], F.array(by(last), gap)))).otherwise(union(
+                last["start"], F.greatest(last["stop"], s["stop"]), F.least(last["kind"], s["kind"]), last["parts"]))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, add, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))).otherwise(text)
+    # the union before the first span is empty and of no kind
+    none = F.lit(0).cast("long")
+    first = union(none, none, F.lit(None).cast("int"), F.array().cast("array<string>"))
+    return F.when(F.size(spans) > 0, F.aggregate(ordered, first, add, lambda last: F.concat(
+        F.array_join(last["parts"], ""), by(last), F.substring(text, (last["stop"] + 1).cast("int"), F.length(text))))).otherwise(text)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,6 +177,18 @@ def test_personal_data(spark, docs, none):
     assert disclosure.find_personal_data(none).count() == 0
 
 
+def test_overlapping_items_are_masked_whole(spark):
+    # numbers and addresses made up for the test
+    rows = [(1, "Pay 10.0.0.91 4111 1111 1111 1111 now", "")]
+    rows += [(i, f"{prose(40)} alice {prose(1)} bob@corp.example {prose(40)}", "") for i in range(2, 8)]
+    rows += [(8, "alice77@corp.example, bob@corp.example", "")]
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id")
+    texts = [r[0] for r in found.select(disclosure.masked(F.col("text"), F.col("personal"))).collect()]
+    assert texts[0] == "Pay <ip> now" and texts[-1] == "<email>, <email>"
+    spans = F.expr("array(struct(4 kind, 0L start, 5L stop), struct(0 kind, 0L start, 9L stop), struct(4 kind, 7L start, 12L stop))")
+    assert spark.range(1).select(disclosure.masked(F.lit("alice@x.yz-abc!"), spans)).first()[0] == "<email>bc!"
+
+
 def test_licences(spark):
     lines = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "He has a license to fish in the lake."]
     rows = [(1, f"{prose(9)}\n" + "\n".join(lines), "x"), (2, None, "x"), (3, "", "x"), (4, prose(12), "x")]
