@@ -38,10 +38,11 @@ DISCLOSURE = 0.9
 SPANS = "array<struct<start:bigint,stop:bigint,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Leftmost matches that do not overlap, with their places in code points."""
+    pattern = F.lit(pattern)
     gaps = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
@@ -83,24 +84,27 @@ def personal_data(text: Column) -> Column:
 
 
 def company(rows: DataFrame) -> DataFrame:
-    """(id, entity, around, term, start, stop): the words near each personal item of (id, text, spans).
+    """(row, entity, around, term): the words near each personal item of (row, text, spans).
 
     What stands inside another item is part of that item and no word.
     """
-    item = rows.where(F.size("spans") > 0).select("id", blanked(F.col("text"), F.col("spans")).alias("text"), F.explode("spans").alias("s"))
+    item = rows.where(F.size("spans") > 0).select("row", blanked(F.col("text"), F.col("spans")).alias("text"), F.explode("spans").alias("s"))
     before = F.greatest(F.col("s.start") - NEAR_CHARS, F.lit(0)).cast("int")
-    sides = item.select("id", F.lower("s.value").alias("entity"), F.explode(F.array(
-        F.struct(before.alias("at"), F.substring("text", before + 1, F.col("s.start").cast("int") - before).alias("near"),
+    sides = item.select("row", F.lower("s.value").alias("entity"), F.explode(F.array(
+        F.struct(F.substring("text", before + 1, F.col("s.start").cast("int") - before).alias("near"),
                  (before > 0).alias("cut_left"), F.lit(False).alias("cut_right")),
-        F.struct(F.col("s.stop").cast("int").alias("at"),
-                 F.substring("text", F.col("s.stop").cast("int") + 1, F.lit(NEAR_CHARS)).alias("near"),
+        F.struct(F.substring("text", F.col("s.stop").cast("int") + 1, F.lit(NEAR_CHARS)).alias("near"),
                  F.lit(False).alias("cut_left"), (F.length("text") > F.col("s.stop") + NEAR_CHARS).alias("cut_right"))
-    )).alias("side")).select("id", "entity", "side.*")
-    words = sides.select("id", "entity", "at", "cut_left", "cut_right", F.length("near").alias("n"),
+    )).alias("side")).select("row", "entity", "side.*")
+    words = sides.select("row", "entity", "cut_left", "cut_right", F.length("near").alias("n"),
                          F.xxhash64("near").alias("around"), F.explode(matches(F.col("near"), WORD)).alias("w"))
     whole = ~(F.col("cut_left") & (F.col("w.start") == 0)) & ~(F.col("cut_right") & (F.col("w.stop") == F.col("n")))
-    return words.where(whole).select("id", "entity", "around", F.lower("w.value").alias("term"),
-                                     (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.stop")).alias("stop"))
+    return words.where(whole).select("row", "entity", "around", F.lower("w.value").alias("term"))
+
+
+def words_outside(text: Column, spans: Column) -> Column:
+    """The words that stand outside the personal items, each spelling once."""
+    return F.array_distinct(F.regexp_extract_all(blanked(text, spans), F.lit(WORD), F.lit(0)))
 
 
 def disclosing_terms(docs: DataFrame, near: DataFrame, least: int = LEAST_SURROUNDINGS,
@@ -110,14 +114,14 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, least: int = LEAST_SURROU
     The bits are -log2 of the share of documents near the entity; a term leaves -log2 of the share of its
     own documents in which it stands near the entity.  Counts cover all documents.
     """
-    together = near.groupBy("entity", "term", "id").agg(F.min("around").alias("a"), F.max("around").alias("b"))
+    together = near.groupBy("entity", "term", "row").agg(F.min("around").alias("a"), F.max("around").alias("b"))
     # copies of a passage are one surrounding
     pairs = together.groupBy("entity", "term", "a", "b").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(
         F.sum("n").alias("together"), F.count("*").alias("surroundings")).where(F.col("surroundings") >= least)
     pairs = materialize(pairs, "disclosure")
-    entities = near.join(pairs.select("entity").distinct(), "entity", "left_semi").select("entity", "id").distinct().groupBy(
+    entities = near.join(pairs.select("entity").distinct(), "entity", "left_semi").select("entity", "row").distinct().groupBy(
         "entity").agg(F.count("*").alias("entity_docs"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    words = docs.select(F.explode(F.array_distinct(F.transform(words_outside(F.col("text"), F.col("spans")), F.lower))).alias("term"))
     terms = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_docs"))
     total = docs.agg(F.count("*").alias("n"))
     bits = F.log2(F.col("n") / F.col("entity_docs"))
@@ -130,20 +134,29 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        least: int = LEAST_SURROUNDINGS, threshold: float = DISCLOSURE) -> DataFrame:
     """Add the array ``into`` (replacing a column of that name) of (kind, start, stop, value) by kind and place.
 
-    Kinds are places in ``KINDS``; places in the text are code points, the end exclusive.  Null and empty
-    texts hold nothing.  Rows without a key have no terms; rows with equal keys share theirs.
+    Kinds are places in ``KINDS``; places in the text are code points, the end exclusive.  A term that gives
+    an address away is found wherever it stands, in documents without the address too.  Null and empty texts
+    hold nothing.
     """
-    given = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    near = materialize(company(given.withColumn("spans", personal_data(F.col("text")))), "disclosure")
-    telling = materialize(disclosing_terms(given, near, least, threshold), "disclosure")
-    terms = near.join(telling, ["entity", "term"]).select(
-        F.col("id").alias("_term_key"), F.struct(F.lit(KINDS.index("term")).alias("kind"), F.col("start").cast("long").alias("start"),
-                                                 F.col("stop").cast("long").alias("stop"), F.col("term").alias("value")).alias("s"))
-    terms = terms.groupBy("_term_key").agg(F.array_sort(F.collect_set("s")).alias("_terms"))
-    base = docs.withColumn(into, personal_data(F.coalesce(F.col(text), F.lit(""))))
-    found = base.join(terms, F.col(key) == F.col("_term_key"), "left")
-    return found.withColumn(into, F.when(F.col("_terms").isNull(), F.col(into)).otherwise(
-        F.concat(into, "_terms"))).drop("_term_key", "_terms")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    # terms follow from the text alone; the key parts copies of a text among tasks
+    same = F.concat(F.md5(whole), F.coalesce(F.col(key).cast("string"), F.lit("")))
+    given = docs.select(same.alias("_same"), whole.alias("text"), personal_data(whole).alias("spans"))
+    near = materialize(company(given.withColumn("row", F.monotonically_increasing_id())), "disclosure")
+    telling = materialize(disclosing_terms(given, near, least, threshold).select("term").distinct(), "disclosure")
+    words = given.select("_same", F.explode(words_outside(F.col("text"), F.col("spans"))).alias("word"))
+    terms = words.join(telling, F.lower("word") == F.col("term"), "left_semi").groupBy("_same").agg(
+        F.array_sort(F.collect_set("word")).alias("_words"))
+    found = docs.withColumn("_same", same).withColumn("_text", whole).withColumn(into, personal_data(F.col("_text"))).join(terms, "_same", "left")
+    return found.withColumn(into, F.when(F.col("_words").isNull(), F.col(into)).otherwise(F.concat(
+        into, occurrences(blanked(F.col("_text"), F.col(into)), F.col("_words"))))).drop("_same", "_text", "_words")
+
+
+def occurrences(text: Column, words: Column) -> Column:
+    """Array of (kind, start, stop, value) of each place where one of the words stands as a whole."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    return F.transform(matches(text, pattern), lambda s: F.struct(
+        F.lit(KINDS.index("term")).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), F.lower(s["value"]).alias("value")))
 
 
 def masked(text: Column, spans: Column) -> Column:

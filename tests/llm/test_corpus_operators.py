@@ -189,6 +189,16 @@ def test_overlapping_items_are_masked_whole(spark):
     assert spark.range(1).select(disclosure.masked(F.lit("alice@x.yz-abc!"), spans)).first()[0] == "<email>bc!"
 
 
+def test_telling_words_are_found_wherever_they_stand(spark):
+    # addresses made up for the test
+    rows = [(i, f"{prose(6)} zanzibar joe@x.example {prose(60)} Zanzibar {prose(6)}", "") for i in range(6)]
+    rows += [(None, f"{prose(20)} ZANZIBAR zanzibars", "")] + [(i, prose(20), "") for i in range(7, 40)]
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, SCHEMA)).select(
+        "doc_id", "text", F.expr("filter(personal, s -> s.value = 'zanzibar')").alias("s")).where("size(s) > 0").collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, len(r.s)) for r in found) == [(-1, 1), *((i, 2) for i in range(6))]
+    assert all(r.text[s.start:s.stop].lower() == "zanzibar" for r in found for s in r.s)
+
+
 def test_licences(spark):
     lines = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "He has a license to fish in the lake."]
     rows = [(1, f"{prose(9)}\n" + "\n".join(lines), "x"), (2, None, "x"), (3, "", "x"), (4, prose(12), "x")]
