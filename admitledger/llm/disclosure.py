@@ -30,8 +30,10 @@ _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Characters on either side of an address whose words count as its company.
 NEAR_CHARS = 80
-#: Different surroundings in which a word must stand near an address before it says anything.
-LEAST_SURROUNDINGS = 3
+#: Different surroundings of a word near an address from which on its counts are taken as they are.
+ENOUGH_SURROUNDINGS = 3
+#: Documents that are assumed for each surrounding short of that, with the address as rare as in the corpus.
+PRIOR_DOCS = 0.25
 #: Share of an address's information that a word may give.
 DISCLOSURE = 0.9
 
@@ -107,31 +109,34 @@ def words_outside(text: Column, spans: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(blanked(text, spans), F.lit(WORD), F.lit(0)))
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, least: int = LEAST_SURROUNDINGS,
+def disclosing_terms(docs: DataFrame, near: DataFrame, prior: float = PRIOR_DOCS,
                      threshold: float = DISCLOSURE) -> DataFrame:
     """(entity, term) where the term gives ``threshold`` or more of the bits that name the entity.
 
     The bits are -log2 of the share of documents near the entity; a term leaves -log2 of the share of its
-    own documents in which it stands near the entity.  Counts cover all documents.
+    own documents in which it stands near the entity.  Where the two were seen together in few surroundings,
+    that share is drawn towards the one in all documents, as if ``prior`` documents more had been seen for
+    each that is lacking.  So a word met once says less than one met often, but entities of a single document
+    have terms too.  Copies of a passage are one surrounding.
     """
     together = near.groupBy("entity", "term", "row").agg(F.min("around").alias("a"), F.max("around").alias("b"))
-    # copies of a passage are one surrounding
     pairs = together.groupBy("entity", "term", "a", "b").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(
-        F.sum("n").alias("together"), F.count("*").alias("surroundings")).where(F.col("surroundings") >= least)
+        F.sum("n").alias("together"), F.count("*").alias("surroundings"))
     pairs = materialize(pairs, "disclosure")
-    entities = near.join(pairs.select("entity").distinct(), "entity", "left_semi").select("entity", "row").distinct().groupBy(
-        "entity").agg(F.count("*").alias("entity_docs"))
+    entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
     words = docs.select(F.explode(F.array_distinct(F.transform(words_outside(F.col("text"), F.col("spans")), F.lower))).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_docs"))
+    terms = words.groupBy("term").agg(F.count("*").alias("term_docs"))
     total = docs.agg(F.count("*").alias("n"))
-    bits = F.log2(F.col("n") / F.col("entity_docs"))
-    left = F.log2(F.greatest(F.col("term_docs"), F.col("together")) / F.col("together"))
+    share = F.col("entity_docs") / F.col("n")
+    # a surrounding weighs as many documents as there are copies of it
+    more = prior * F.greatest(ENOUGH_SURROUNDINGS - F.col("surroundings"), F.lit(0)) * F.col("together") / F.col("surroundings")
+    left = -F.log2((F.col("together") + more * share) / (F.greatest("term_docs", "together") + more))
     return pairs.join(entities, "entity").join(terms, "term").join(F.broadcast(total)).where(
-        (bits > 0) & (1 - left / bits >= threshold)).select("entity", "term")
+        (share < 1) & (1 + left / F.log2(share) >= threshold)).select("entity", "term")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "personal",
-                       least: int = LEAST_SURROUNDINGS, threshold: float = DISCLOSURE) -> DataFrame:
+                       prior: float = PRIOR_DOCS, threshold: float = DISCLOSURE) -> DataFrame:
     """Add the array ``into`` (replacing a column of that name) of (kind, start, stop, value) by kind and place.
 
     Kinds are places in ``KINDS``; places in the text are code points, the end exclusive.  A term that gives
@@ -143,7 +148,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     same = F.concat(F.md5(whole), F.coalesce(F.col(key).cast("string"), F.lit("")))
     given = docs.select(same.alias("_same"), whole.alias("text"), personal_data(whole).alias("spans"))
     near = materialize(company(given.withColumn("row", F.monotonically_increasing_id())), "disclosure")
-    telling = materialize(disclosing_terms(given, near, least, threshold).select("term").distinct(), "disclosure")
+    telling = materialize(disclosing_terms(given, near, prior, threshold).select("term").distinct(), "disclosure")
     words = given.select("_same", F.explode(words_outside(F.col("text"), F.col("spans"))).alias("word"))
     terms = words.join(telling, F.lower("word") == F.col("term"), "left_semi").groupBy("_same").agg(
         F.array_sort(F.collect_set("word")).alias("_words"))

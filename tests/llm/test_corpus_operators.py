@@ -199,6 +199,15 @@ def test_telling_words_are_found_wherever_they_stand(spark):
     assert all(r.text[s.start:s.stop].lower() == "zanzibar" for r in found for s in r.s)
 
 
+@pytest.mark.parametrize("n", [1, 2])
+def test_words_tell_of_rare_addresses(spark, n):
+    # addresses made up for the test
+    rows = [(i, f"{prose(6)} common zanzibar joe@x.example {prose(6)}", "") for i in range(n)]
+    rows += [(i, f"{prose(400)} common", "") for i in range(n, 150)]
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, SCHEMA)).where("size(personal) > 0").collect()
+    assert [[s.value for s in r.personal] for r in found] == [["joe@x.example", "zanzibar"]] * n
+
+
 def test_licences(spark):
     lines = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "He has a license to fish in the lake."]
     rows = [(1, f"{prose(9)}\n" + "\n".join(lines), "x"), (2, None, "x"), (3, "", "x"), (4, prose(12), "x")]
