@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,12 @@ from admitledger.llm.tables import free_name, read
 
 #: Names and telling passages of each licence family; "unknown" is everything else.
 FAMILIES = {
-    "apache": ("apache license version 2 0", "apache license", "apache 2 0 license", "apache software license"),
+    "apache": ("apache license version 2 0", "apache license", "apache 2 0 license", "apache software license", "apache 2 0"),
     "mit": ("mit license", "the mit license mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     "gpl": ("gnu general public license version 3", "gnu general public license", "gnu gpl", "gpl version 2 or later"),
     "lgpl": ("gnu lesser general public license version 3", "gnu lesser general public license", "gnu lgpl"),
     "agpl": ("gnu affero general public license version 3", "gnu affero general public license", "gnu agpl"),
-    "bsd": ("bsd license", "3 clause bsd license", "bsd 2 clause license",
+    "bsd": ("bsd license", "3 clause bsd license", "bsd 2 clause license", "bsd 3 clause", "bsd 2 clause",
             "redistribution and use in source and binary forms with or without modification are permitted"),
     "mpl": ("mozilla public license version 2 0", "mozilla public license", "mpl 2 0"),
     "cc-by": ("cc by 4 0", "creative commons attribution 4 0 international license", "creative commons attribution license"),
@@ -32,10 +32,13 @@ FAMILIES = {
     "cc-by-nc": ("cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"),
     "proprietary": ("all rights reserved", "copyright all rights reserved no part may be reproduced without permission"),
 }
+#: Other spellings of "license" in those names.
+SPELLINGS = ("licence", "lizenz")
 PHRASES = (
     "{}", "licensed under the {}", "licensed under {}", "released under the {}", "this work is licensed under the {}",
     "this work is licensed under a {}", "distributed under the terms of the {}", "see the {} for details",
     "this file is made available under the {}", "published under {} by the authors", "copyright 2020 the authors {}",
+    "released under {}", "distributed under the terms of {}", "lizenziert unter der {}", "veröffentlicht unter der {}",
 )
 #: Ordinary sentences with the words of notices in them.
 ORDINARY = (
@@ -45,9 +48,11 @@ ORDINARY = (
     "see version 2 for details", "the authors of this work live by the sea", "under the terms of the treaty the border stays",
     "this warranty covers parts for two years", "the commons debated the attribution of costs",
 )
-#: What a notice must name for its paragraph to be looked at.
-CUES = ("licen", "copyright", "rights reserved", "permission is hereby", "redistribution and use", "cc by", "cc-by", "gpl",
+#: Paragraphs with one of these are reported even if their family is unknown.
+CUES = ("licen", "lizen", "copyright", "rights reserved", "permission is hereby", "redistribution and use", "cc by", "cc-by", "gpl",
         "creative commons")
+#: Names that notices without a cue go by.  "MIT" is left out, as it is a common German word.
+SHORT_NAMES = ("apache", "mozilla", "mpl", "bsd")
 #: Paragraphs of the corpus that the class of ordinary text is learnt from and calibrated on, at most.
 ORDINARY_ROWS = 2_000
 FEATURES = 1 << 15
@@ -70,17 +75,14 @@ def _runs(of: Column, n: int) -> Column:
         F.array().cast("array<string>"))
 
 
-def paragraphs(docs: DataFrame, text: str) -> DataFrame:
-    """One row per line that names one of ``CUES``, with its number, from 0, in the text."""
-    def named(c: Column) -> Column:
-        lower = F.lower(c)
-        hit = lower.contains(CUES[0])
-        for cue in CUES[1:]:
-            hit = hit | lower.contains(cue)
-        return hit
+def names_of(family: str) -> list[str]:
+    """Names and passages of the family, in all spellings."""
+    names = FAMILIES[family]
+    return list(dict.fromkeys([*names, *[n.replace("license", x) for x in SPELLINGS for n in names]]))
 
-    line = F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "paragraph_text")
-    return docs.where(named(F.col(text))).select("*", line).where(named(F.col("paragraph_text")))
+
+def names_one_of(text: Column, cues: tuple[str, ...]) -> Column:
+    return F.lower(text).rlike("|".join(cues))
 
 
 def train(ordinary: DataFrame) -> tuple[PipelineModel, float]:
@@ -91,15 +93,16 @@ def train(ordinary: DataFrame) -> tuple[PipelineModel, float]:
     """
     spark = ordinary.sparkSession
     names = list(FAMILIES)
-    made = [(float(k), phrase.format(name)) for k, f in enumerate(names) for name in FAMILIES[f] for phrase in PHRASES]
+    made = [(float(k), phrase.format(name)) for k, f in enumerate(names) for name in names_of(f) for phrase in PHRASES]
     made += [(float(len(names)), x) for x in ORDINARY for _ in range(5)]
     ordinary = ordinary.select(F.lit(float(len(names))).alias("label"), "paragraph_text",
                                (F.pmod(F.xxhash64("paragraph_text"), F.lit(5)) == 0).alias("aside"))
     rows = spark.createDataFrame(made, "label double, paragraph_text string").withColumn("aside", F.lit(False)).union(ordinary)
     rows = rows.withColumn("grams", grams(words(F.col("paragraph_text")))).coalesce(8).persist()
-    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
+    # only runs of words met in learning count, so long paragraphs gather no chance likeness
+    counted = CountVectorizer(vocabSize=FEATURES, minDF=2, binary=True, inputCol="grams", outputCol="features").fit(rows.where("NOT aside"))
     regression = LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=60)
-    model = PipelineModel([hashed, regression.fit(hashed.transform(rows.where("NOT aside")))])
+    model = PipelineModel([counted, regression.fit(counted.transform(rows.where("NOT aside")))])
     surest = F.array_max(F.slice(vector_to_array("probability"), 1, len(names)))
     mistake = model.transform(rows.where("aside")).agg(F.max(surest)).first()[0] or 0.0
     rows.unpersist()
@@ -109,6 +112,7 @@ def train(ordinary: DataFrame) -> tuple[PipelineModel, float]:
 def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per paragraph that may hold a licence notice, with the columns of ``docs`` but the text.
 
+    Every line is a paragraph and is classified.  Returned are those of a family, and those with one of ``CUES``.
     Added are ``paragraph``, its line number from 0; ``paragraph_text``; ``family``, which is "unknown" where no
     family is sure enough; its ``probability``; ``overlap``, the largest share of the words of one of the
     family's names or passages that stand in the paragraph; and ``confirmed``.  Columns of ``docs`` with these
@@ -119,13 +123,15 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     source = free_name(docs, "licence_source")
     docs = docs.select(F.col(text).alias(source), *[f"`{c}`" for c in docs.columns if c.lower() not in new | {text.lower()}])
     plain = docs.select(F.explode(F.slice(F.split(source, "\n"), 1, 3)).alias("paragraph_text")).where(
-        F.length("paragraph_text").between(20, 2_000) & ~F.lower("paragraph_text").rlike("|".join(CUES)))
+        F.length("paragraph_text").between(20, 2_000) & ~names_one_of(F.col("paragraph_text"), CUES + SHORT_NAMES))
     model, least = train(plain.limit(ORDINARY_ROWS))
     names = list(FAMILIES)
-    found = paragraphs(docs, source).withColumn("words", words(F.col("paragraph_text")))
+    found = docs.select("*", F.posexplode(F.split(source, "\n")).alias("paragraph", "paragraph_text")).withColumn(
+        "words", words(F.col("paragraph_text"))).where(F.size("words") > 0)
     scored = model.transform(found.withColumn("grams", grams(F.col("words"))))
-    scored = _named(scored, vector_to_array("probability"), names, least)
-    passages = F.create_map(*[x for n in names for x in (F.lit(n), F.array(*[F.array(*map(F.lit, sorted(set(p.split())))) for p in FAMILIES[n]]))])
+    scored = _named(scored, vector_to_array("probability"), names, least).where(
+        (F.col("family") != "unknown") | names_one_of(F.col("paragraph_text"), CUES))
+    passages = F.create_map(*[x for n in names for x in (F.lit(n), F.array(*[F.array(*map(F.lit, sorted(set(p.split())))) for p in names_of(n)]))])
     shares = F.transform(passages[F.col("family")], lambda p: F.size(F.array_intersect(p, F.col("words"))) / F.size(p))
     overlap = F.coalesce(F.array_max(shares), F.lit(0.0))
     kept = [f"`{c}`" for c in docs.columns if c != source]

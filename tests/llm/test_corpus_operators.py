@@ -214,3 +214,11 @@ def test_licences(spark):
     found = licences.find_licences(spark.createDataFrame(rows, SCHEMA)).orderBy("paragraph").collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(1, 1, "apache"), (1, 2, "mit"), (1, 3, "unknown")]
     assert found[0].confirmed and found[1].confirmed and not found[2].confirmed
+
+
+def test_notices_without_the_word_license(spark):
+    lines = {"Released under MPL 2.0": "mpl", "Distributed under the terms of the Apache 2.0": "apache", "BSD 3-Clause": "bsd",
+             "Lizenziert unter der MIT-Lizenz": "mit"}
+    rows = [(1, "\n".join([prose(9), *lines]), "x")] + [(i, prose(30), "x") for i in range(2, 60)]
+    found = licences.find_licences(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id", "paragraph").collect()
+    assert [(r.paragraph_text, r.family, r.confirmed) for r in found] == [(k, v, True) for k, v in lines.items()]
