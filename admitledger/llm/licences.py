@@ -1,8 +1,8 @@
 """Licence notices in documents, by paragraph.
 
 A logistic regression over word n-grams tells licence families and ordinary text apart.  It learns from
-notices made of each licence's names in common phrasings and from paragraphs of the corpus itself, of
-which a part is kept aside to set how sure the model must be.  A prediction is confirmed by how much of
+notices made of each licence's names in common phrasings, from ordinary sentences with the same words and
+from paragraphs of the corpus itself.  A part of each is kept aside to set how sure the model must be.  A prediction is confirmed by how much of
 the family's name or text the paragraph holds.  Everything runs as DataFrame expressions and Spark ML.
 """
 
@@ -48,6 +48,24 @@ ORDINARY = (
     "see version 2 for details", "the authors of this work live by the sea", "under the terms of the treaty the border stays",
     "this warranty covers parts for two years", "the commons debated the attribution of costs",
 )
+#: Phrasings and ordinary sentences that are not learnt from, to set how sure the model must be.
+PHRASES_ASIDE = (
+    "you may use this code under the {}", "{} applies to all files in this folder", "the project uses the {}",
+    "code and documents are covered by the {}", "dieses werk steht unter der {}",
+)
+ORDINARY_ASIDE = (
+    "she lost her driving licence on the way to work", "the bar waits for its license from the city", "a fishing license costs ten euros",
+    "the pilot has to renew the license every two years", "the software license fee rose again last year",
+    "copyright is a subject of the second lecture", "the court ruled on the copyright of the song",
+    "the heirs hold the copyright in the letters", "permission is hereby asked to leave the table early",
+    "he gave us permission to copy the recipe", "all seats are reserved for members", "the rights of the tenants are reserved in the contract",
+    "the general public was not admitted", "the foundation published its report under a new name",
+    "the commons are open to all who live in the village", "redistribution of land and use of water were debated",
+    "the apache helicopter landed near the road", "version 2 of the plan was released under pressure",
+    "the university mit has a famous laboratory", "er kam mit seiner lizenz zum angeln an den see",
+    "die lizenz des vereins wurde nicht verlängert", "under the license plate he found a key",
+    "the doctor was licensed in three states", "the terms of the loan were distributed to the public",
+)
 #: Paragraphs with one of these are reported even if their family is unknown.
 CUES = ("licen", "lizen", "copyright", "rights reserved", "permission is hereby", "redistribution and use", "cc by", "cc-by", "gpl",
         "creative commons")
@@ -70,9 +88,11 @@ def grams(of: Column, most: int = 3) -> Column:
 
 
 def _runs(of: Column, n: int) -> Column:
-    at = F.sequence(F.lit(1), F.greatest(F.size(of) - (n - 1), F.lit(1)))
-    return F.when(F.size(of) >= n, F.transform(at, lambda i: F.array_join(F.slice(of, i, n), " "))).otherwise(
-        F.array().cast("array<string>"))
+    """Runs of ``n`` words, each made from a shorter run and the next word, so in time linear in the words."""
+    if n == 1:
+        return of
+    many = F.greatest(F.size(of) - (n - 1), F.lit(0))
+    return F.zip_with(F.slice(_runs(of, n - 1), 1, many), F.slice(of, n, many), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def names_of(family: str) -> list[str]:
@@ -89,24 +109,44 @@ def train(ordinary: DataFrame) -> tuple[PipelineModel, float]:
     """Model over column ``grams``, and the probability that a licence family must have.
 
     ``ordinary`` holds a bounded number of paragraphs (``paragraph_text``) without licences.  Every fifth of
-    them is not learnt from: the bound lies above the surest mistake on those, and at a half at least.
+    them is not learnt from, nor are the phrasings and sentences kept aside; the bound is set on all of these.
     """
     spark = ordinary.sparkSession
     names = list(FAMILIES)
-    made = [(float(k), phrase.format(name)) for k, f in enumerate(names) for name in names_of(f) for phrase in PHRASES]
-    made += [(float(len(names)), x) for x in ORDINARY for _ in range(5)]
+    made = [(float(k), phrase.format(name), aside) for k, f in enumerate(names) for name in names_of(f)
+            for phrases, aside in ((PHRASES, False), (PHRASES_ASIDE, True)) for phrase in phrases]
+    made += [(float(len(names)), x, False) for x in ORDINARY for _ in range(5)]
+    made += [(float(len(names)), x, True) for x in ORDINARY_ASIDE]
     ordinary = ordinary.select(F.lit(float(len(names))).alias("label"), "paragraph_text",
                                (F.pmod(F.xxhash64("paragraph_text"), F.lit(5)) == 0).alias("aside"))
-    rows = spark.createDataFrame(made, "label double, paragraph_text string").withColumn("aside", F.lit(False)).union(ordinary)
+    rows = spark.createDataFrame(made, "label double, paragraph_text string, aside boolean").union(ordinary)
     rows = rows.withColumn("grams", grams(words(F.col("paragraph_text")))).coalesce(8).persist()
     # only runs of words met in learning count, so long paragraphs gather no chance likeness
     counted = CountVectorizer(vocabSize=FEATURES, minDF=2, binary=True, inputCol="grams", outputCol="features").fit(rows.where("NOT aside"))
     regression = LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=60)
     model = PipelineModel([counted, regression.fit(counted.transform(rows.where("NOT aside")))])
-    surest = F.array_max(F.slice(vector_to_array("probability"), 1, len(names)))
-    mistake = model.transform(rows.where("aside")).agg(F.max(surest)).first()[0] or 0.0
+    chances = F.slice(vector_to_array("probability"), 1, len(names))
+    surest = F.array_max(chances)
+    scored = model.transform(rows.where("aside")).select(surest, F.array_position(chances, surest) - 1 == F.col("label"),
+                                                         F.col("label") < len(names), F.col("paragraph_text").isin(*ORDINARY_ASIDE)).collect()
     rows.unpersist()
-    return model, max(0.5, min(mistake, 0.95))
+    return model, bound([(p, right) for p, right, notice, _ in scored if notice], [p for p, _, _, alike in scored if alike],
+                        [p for p, _, notice, alike in scored if not notice and not alike])
+
+
+def bound(notices: list[tuple[float, bool]], *ordinary: list[float]) -> float:
+    """The probability, a half at least, from which on the fewest predictions are wrong.
+
+    Notices come with whether their family is right.  They and each list of ordinary text weigh the same,
+    however long they are.
+    """
+    chances = sorted({0.5, 1.0, *[p for p in [*sum(ordinary, []), *[p for p, _ in notices]] if p > 0.5]})
+
+    def wrong(least: float) -> float:
+        missed = sum(not right or p < least for p, right in notices) / max(len(notices), 1)
+        return missed + sum(sum(p >= least for p in kind) / max(len(kind), 1) for kind in ordinary)
+
+    return min([0.5, *[(a + b) / 2 for a, b in zip(chances, chances[1:])]], key=wrong)
 
 
 def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -222,3 +222,15 @@ def test_notices_without_the_word_license(spark):
     rows = [(1, "\n".join([prose(9), *lines]), "x")] + [(i, prose(30), "x") for i in range(2, 60)]
     found = licences.find_licences(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id", "paragraph").collect()
     assert [(r.paragraph_text, r.family, r.confirmed) for r in found] == [(k, v, True) for k, v in lines.items()]
+
+
+def test_licence_bound_is_set_on_sentences_with_the_same_words(spark):
+    assert 0.7 < licences.bound([(0.9, True), (0.8, True), (0.6, False)], [0.7, 0.1]) < 0.8
+    assert licences.bound([(0.9, True)], [0.2]) == licences.bound([], []) == 0.5
+    assert not {*licences.ORDINARY} & {*licences.ORDINARY_ASIDE} and not {*licences.PHRASES} & {*licences.PHRASES_ASIDE}
+    plain = spark.createDataFrame([(prose(30),) for _ in range(100)], "paragraph_text string")
+    model, least = licences.train(plain)
+    rows = spark.createDataFrame([(x,) for x in licences.ORDINARY_ASIDE], "text string")
+    scored = model.transform(rows.withColumn("grams", licences.grams(licences.words(F.col("text"))))).select("text", "probability").collect()
+    taken = {r.text: round(max(r.probability[:-1]), 2) for r in scored if max(r.probability[:-1]) >= least}
+    assert len(taken) <= 0.1 * len(scored), (least, taken)
