@@ -15,6 +15,8 @@ from admitledger.functions.text import strip_ws
 from admitledger.rules import MONEY_TYPE
 
 _WIDE_DECIMAL = "decimal(38,10)"
+# Room for every bigint and for fractions too small for the type above.
+_WHOLE_DECIMAL = "decimal(38,19)"
 
 # Text that reads as a missing value in spreadsheet extracts.
 MISSING_TEXT = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN", "#N/A", "<NA>")
@@ -31,7 +33,7 @@ def as_text(c) -> Column:
 
 def coerce_integer(c) -> Column:
     """Whole numbers as bigint; fractions, junk and out-of-range values become null."""
-    number = strip_ws(as_text(c)).try_cast(_WIDE_DECIMAL)
+    number = strip_ws(as_text(c)).try_cast(_WHOLE_DECIMAL)
     whole = number == F.floor(number)
     return F.when(whole, number.try_cast("bigint"))
 

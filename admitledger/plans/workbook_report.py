@@ -1,16 +1,13 @@
-"""End to end from raw uploads: workbooks in, per-request enrolment reports out.
-
-1. Every uploaded workbook is parsed once on the executors into a cell table,
-   written to the run folder so later steps never parse twice.
-2. Headers are conformed: trimmed, case-folded, runs of spaces, underscores
-   and brackets made one '_', then older and cohort layout names mapped to the
-   typed extract names (``Agency Code (Banner)`` is ``agency_code``).
-3. Cells are pivoted back to one row per sheet row (interior blank rows kept,
-   as a spreadsheet reader keeps them) and typed: numbers through decimals,
-   dates from date cells or text, and missing-value text (NA, N/A, ...) as null.
-4. The three typed extracts of each request feed the flagship report with
-   ``request_id`` in every key; the report is written as a table and as
-   workbooks.
+"""End to end from raw uploads: workbooks in, typed extract tables and per-request enrolment reports out.
+
+1. Every uploaded workbook is parsed once on the executors into a table of sheet rows, written to the run
+   folder so later steps never parse twice.
+2. Headers are compared after trimming, making runs of spaces and underscores one space and folding case; names
+   of the older and cohort layouts stand for those of the current one (``Faculty`` is ``faculty_name``).
+3. Cells are typed: numbers through decimals, dates from date cells or text, and missing-value text (NA, N/A, ...)
+   as null.  Blank rows between others are kept, as a spreadsheet reader keeps them.
+4. The typed extracts are written as tables beside a list of the cells that gave no value, or feed the flagship
+   report with ``request_id`` in every key, written as a table and as workbooks.
 """
 
 from __future__ import annotations
@@ -19,26 +16,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitledger.functions.coerce import coerce_amount, coerce_integer, missing_to_null
-from admitledger.functions.text import strip_ws
+from admitledger.functions.text import normalise_header, strip_ws, typed_name
 from admitledger.plans.reports import REPORT_COLUMNS, build_enrolment_report
 from admitledger.plans.submission_jobs import TAGS
 from admitledger.plans.workbook_jobs import cell_timestamp, export_request_workbooks
-from admitledger.rules import AGENT_FIELDS, APPLICATION_COLUMNS, FEE_COLUMNS
+from admitledger.rules import AGENT_FIELDS, APPLICATION_COLUMNS, FEE_COLUMNS, REQUIRED_HEADERS
 from admitledger.session import materialize, run_folder
-from admitledger.sources.extracts import read_table
-from admitledger.sources.xlsx_read import read_workbook_cells
-
-# Header names of the older and cohort records layouts, on the typed-name scale,
-# mapped to the current layout's typed names.
-LAYOUT_ALIASES = {
-    "agency_code_banner": "agency_code",
-    "agency_name_banner": "agency_name",
-    "faculty": "faculty_name",
-    "decision_description": "apdc_desc2",
-    "level_code": "levl_code",
-    "program_code": "program",
-    "domicile": "domicile_desc",
+from admitledger.sources.extracts import SCHEMAS, read_table
+from admitledger.sources.workbook_rows import ABSENT, read_workbook_rows
+
+# Records headers that only the older or the cohort layout has, and the current layout's column.
+LAYOUT_HEADERS = {
+    "Agency Code (Banner)": "agency_code",
+    "Agency Name (Banner)": "agency_name",
+    "Faculty": "faculty_name",
+    "Decision_Description": "apdc_desc2",
+    "Level_Code": "levl_code",
+    "Program_Code": "program",
+    "Domicile": "domicile_desc",
+    "Registration_Code": "registration_code",
 }
+HEADERS = {normalise_header(h): typed_name(h) for columns in REQUIRED_HEADERS.values() for h in columns} | {
+    normalise_header(h): column for h, column in LAYOUT_HEADERS.items()}
 
 INTEGER_COLUMNS = {"id", "program", "banner_id", "student_id", "programme"}
 TIMESTAMP_COLUMNS = {"application_date", "decision_date"}
@@ -49,83 +48,80 @@ FORM_COLUMNS = {
     "dynamics_file": ("banner_id", *AGENT_FIELDS),
     "fee04_file": FEE_COLUMNS,
 }
+FORM_TABLES = {"banner_file": "applications", "dynamics_file": "agent_links", "fee04_file": "fee_lines"}
 
 
-def typed_header(header) -> Column:
-    """Typed column name of a workbook header, after trimming and layout aliases."""
-    h = F.col(header) if isinstance(header, str) else header
-    base = F.regexp_replace(F.lower(F.regexp_replace(strip_ws(h), r"[\s_()\[\]]+", "_")),
-                            r"^_+|_+$", "")
-    out = base
-    for alias, name in LAYOUT_ALIASES.items():
-        out = F.when(base == F.lit(alias), F.lit(name)).otherwise(out)
-    return out
+def workbook_rows(uploads: DataFrame) -> DataFrame:
+    """Every sheet row of the uploaded workbooks, with its cells in the order of :data:`FORM_COLUMNS`."""
+    return read_workbook_rows(uploads, FORM_COLUMNS, HEADERS)
 
 
-def _typed_value(name: str, cell: Column) -> Column:
-    kind, value = cell["kind"], cell["value"]
+def _typed_value(name: str, kind: Column, value: Column) -> Column:
     if name in TIMESTAMP_COLUMNS:
         return cell_timestamp(kind, value)
     if name in INTEGER_COLUMNS:
         return F.when(kind.isin("number", "text"), coerce_integer(missing_to_null(value)))
     if name in MONEY_COLUMNS:
         return F.when(kind.isin("number", "text"), coerce_amount(missing_to_null(value)))
-    return F.when(kind == "text", missing_to_null(value)).when(kind.isin("number", "bool", "date"),
-                                                                value)
+    return F.when(kind == "text", missing_to_null(value)).when(kind.isin("number", "bool", "date"), value)
 
 
-def _padding(name: str) -> Column:
-    """Value of a column the workbook lacks: '--' for text, null for typed columns."""
-    if name in TIMESTAMP_COLUMNS:
-        return F.lit(None).cast("timestamp_ntz")
-    if name in INTEGER_COLUMNS:
-        return F.lit(None).cast("bigint")
-    if name in MONEY_COLUMNS:
-        return F.lit(None).cast("decimal(18,2)")
-    return F.lit("--")
+def _value(form_field: str, name: str) -> Column:
+    at = FORM_COLUMNS[form_field].index(name)
+    return _typed_value(name, F.col("kinds")[at], F.col("cells")[at])
 
 
-def typed_extract(cells: DataFrame, uploads: DataFrame, form_field: str) -> DataFrame:
-    """One typed row per sheet row (2 to the last non-empty row) of a form field's workbooks.
+def typed_extract(rows: DataFrame, form_field: str, absent_text: str | None = "--") -> DataFrame:
+    """One typed row per sheet row of a form field's workbooks.
 
-    A column present twice in one workbook takes its first position; a column
-    a workbook lacks is padded ('--' for text, null for typed columns).
+    A column that a workbook lacks is ``absent_text`` when it is text and null when it is typed.
     """
-    wanted = FORM_COLUMNS[form_field]
-    ups = uploads.where(F.col("form_field") == form_field).select(
-        "upload_id", "request_id", F.col("file_name").alias("source_file"))
-    mine = cells.join(ups.select("upload_id"), "upload_id")
-    # header names are per column, so only the header row is canonicalised
-    header = mine.where(F.col("sheet_row") == 1).select(
-        "upload_id", "col_no", typed_header("header").alias("_name"))
-    first_pos = (header.where(F.col("_name").isin(*wanted))
-                 .groupBy("upload_id", "_name").agg(F.min("col_no").alias("col_no")))
-    present = first_pos.groupBy("upload_id").agg(F.collect_set("_name").alias("_present"))
-    body = mine.where(F.col("sheet_row") >= 2)
-    picked = (body.join(first_pos, ["upload_id", "col_no"])
-              .groupBy("upload_id", "sheet_row")
-              .agg(F.map_from_entries(F.collect_list(
-                  F.struct("_name", F.struct("kind", "value")))).alias("_cells")))
-    last_row = body.groupBy("upload_id").agg(F.max("sheet_row").alias("_last"))
-    rows = last_row.select("upload_id", F.explode(F.sequence(F.lit(2), F.col("_last")))
-                           .alias("sheet_row"))
-    full = (rows.join(picked, ["upload_id", "sheet_row"], "left")
-            .join(present, "upload_id", "left").join(ups, "upload_id"))
-    has = F.coalesce(F.col("_present"), F.array().cast("array<string>"))
-    return full.select(
+    typed = INTEGER_COLUMNS | TIMESTAMP_COLUMNS | MONEY_COLUMNS
+
+    def column(at: int, name: str) -> Column:
+        value = _value(form_field, name)
+        if name not in typed and absent_text is not None:
+            value = F.when(F.col("kinds")[at] == ABSENT, absent_text).otherwise(value)
+        return value.alias(name)
+
+    return rows.where(F.col("form_field") == form_field).select(
         "request_id", "source_file", F.col("sheet_row").cast("bigint").alias("source_row"),
-        *[F.when(F.array_contains(has, c), _typed_value(c, F.col("_cells")[c]))
-          .otherwise(_padding(c)).alias(c) for c in wanted])
+        *[column(at, name) for at, name in enumerate(FORM_COLUMNS[form_field])])
+
+
+def load_workbooks(uploads: DataFrame, out_dir: str) -> DataFrame:
+    """Write the workbooks as tables ``applications``, ``agent_links`` and ``fee_lines`` under ``out_dir``.
+
+    The tables have all columns of the extracts of those names, null where workbooks carry none.  Returned are the
+    cells of number and date columns that hold something but gave no value; their rows are in the tables all the
+    same.  So for each of these columns the filled cells are as many as the loaded values and the listed cells.
+    """
+    rows = materialize(workbook_rows(uploads), "workbook_rows")
+    listed = []
+    for form_field, table in FORM_TABLES.items():
+        extract = typed_extract(rows, form_field, absent_text=None)
+        extract.select(*[(F.col(f.name) if f.name in extract.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in SCHEMAS[table].fields]).write.parquet(f"{out_dir}/{table}.parquet")
+        checked = [(at, name) for at, name in enumerate(FORM_COLUMNS[form_field])
+                   if name in INTEGER_COLUMNS | TIMESTAMP_COLUMNS | MONEY_COLUMNS]
+        cells = F.array(*[F.struct(
+            F.lit(name).alias("column_name"), F.col("kinds")[at].alias("kind"), F.col("cells")[at].alias("value"),
+            _value(form_field, name).isNotNull().alias("loaded")) for at, name in checked])
+        listed.append(rows.where(F.col("form_field") == form_field).select("upload_id", "sheet_row", F.inline(cells)))
+    cells = listed[0].unionAll(listed[1]).unionAll(listed[2])
+    filled = (F.col("kind") != ABSENT) & ~((F.col("kind") == "text") & (strip_ws("value") == ""))
+    return cells.where(filled & ~F.col("loaded")).drop("loaded")
+
+
+def workbook_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all uploaded workbooks into typed tables; returns the cells that could not be read."""
+    return load_workbooks(read_table(spark, data_dir, "uploads"), run_folder(spark, "workbook_load"))
 
 
 def run_workbook_report(spark: SparkSession, uploads: DataFrame, out_dir: str) -> tuple[str, str]:
     """Parse, conform and report every request's uploaded workbooks; returns (report, manifest) paths."""
-    cells_path = f"{out_dir}/cells"
-    read_workbook_cells(uploads).write.mode("overwrite").parquet(cells_path)
-    cells = spark.read.parquet(cells_path)
-    apps = typed_extract(cells, uploads, "banner_file")
-    agents = typed_extract(cells, uploads, "dynamics_file")
-    fees = typed_extract(cells, uploads, "fee04_file")
+    rows = materialize(workbook_rows(uploads), "workbook_rows")
+    apps, agents, fees = (typed_extract(rows, form_field) for form_field in FORM_TABLES)
     report = build_enrolment_report(apps, agents, fees, extra_keys=("request_id",))
     report_path = f"{out_dir}/report"
     report.hint("rebalance", "request_id").write.mode("overwrite") \
@@ -158,7 +154,7 @@ def workbook_enrolment_report_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def _typed_rows(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     uploads = read_table(spark, data_dir, "uploads").where(F.col("form_field") == field)
-    return typed_extract(materialize(read_workbook_cells(uploads), "workbook_cells"), uploads, field)
+    return typed_extract(materialize(workbook_rows(uploads), "workbook_rows"), field)
 
 
 def pad_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:

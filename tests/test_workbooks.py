@@ -181,7 +181,7 @@ def test_workbook_report_rows_follow_sheet_rows(spark, sf001, tmp_path):
     uploads = read_table(spark, sf001, "uploads")
     report_path, manifest_path = run_workbook_report(spark, uploads, str(tmp_path / "run"))
     report = spark.read.parquet(report_path)
-    cells = spark.read.parquet(str(tmp_path / "run" / "cells"))
+    cells = wj.xlsx_scan(uploads)
     banner = uploads.where("form_field = 'banner_file'").select("upload_id", "request_id")
     last = (cells.join(banner, "upload_id").groupBy("request_id")
             .agg({"sheet_row": "max"}).collect())
