@@ -152,41 +152,87 @@ def join_agents(apps: DataFrame, agents_first: DataFrame, fields: Sequence[str]
                                                     *[f"_rk_{k}" for k in extra_keys])
     if not match_null_keys:
         return out
-    null_row = (tap("agents_deduplicated_null", right.where(F.col("_agent_key").isNull()))
-                .select(*[F.col(k).alias(f"_nk_{k}") for k in extra_keys],
-                        F.col("_agent_key").isNull().alias("_null_key"),
-                        *[F.col(f).alias(f"_null_{f}") for f in fields]))
-    # At most one null-key row per extra-key group, so broadcasting it is bounded
-    # by the number of groups (one row when there are no extra keys).
-    keyed = out.withColumn("_is_null_id", F.col(id_col).isNull())
-    cond = keyed["_is_null_id"] == null_row["_null_key"]
+    null_row = tap("agents_deduplicated_null", right.where(F.col("_agent_key").isNull()))
+    return _with_null_key_row(out, null_row, "_agent_key", id_col, fields, extra_keys)
+
+
+def _with_null_key_row(df: DataFrame, null_row: DataFrame, key: str, id_col: str, fields: Sequence[str],
+                       extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Give rows with a null id the ``fields`` of ``null_row``, which holds one row (per ``extra_keys``).
+
+    Without extra keys the row is broadcast, so null ids need no shuffle of their own.
+    """
+    named = null_row.select(*[F.col(k).alias(f"_nk_{k}") for k in extra_keys], F.col(key).isNull().alias("_null_key"),
+                            *[F.col(f).alias(f"_null_{f}") for f in fields])
+    keyed = df.withColumn("_is_null_id", F.col(id_col).isNull())
+    cond = keyed["_is_null_id"] == named["_null_key"]
     for k in extra_keys:
-        cond = cond & (keyed[k] == null_row[f"_nk_{k}"])
-    if not extra_keys:
-        null_row = F.broadcast(null_row)
-    joined = keyed.join(null_row, cond, "left")
-    filled = [F.when(F.col("_is_null_id"), F.col(f"_null_{f}")).otherwise(F.col(f)).alias(f)
-              for f in fields]
-    keep = [c for c in out.columns if c not in fields]
-    return joined.select(*keep, *filled).select(*out.columns)
+        cond = cond & (keyed[k] == named[f"_nk_{k}"])
+    joined = keyed.join(named if extra_keys else F.broadcast(named), cond, "left")
+    return joined.select(*[F.when(F.col("_is_null_id"), F.col(f"_null_{c}")).otherwise(F.col(c)).alias(c) if c in fields
+                           else F.col(c) for c in df.columns])
+
 
+def join_fee_metrics(df: DataFrame, metrics: DataFrame, id_col: str = "id", key: str = "student_id",
+                     extra_keys: Sequence[str] = (), match_null_keys: bool = False) -> DataFrame:
+    """Left-join per-student metrics on id = student_id.
 
-def join_fee_metrics(df: DataFrame, metrics: DataFrame, id_col: str = "id",
-                     key: str = "student_id", extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Left-join per-student metrics on id = student_id; a null id never matches."""
+    A null id never matches, unless ``match_null_keys`` gives it the metrics of the null student number.
+    """
+    fields = [c for c in metrics.columns if c != key and c not in extra_keys]
     right = metrics.select(*[F.col(k).alias(f"_rk_{k}") for k in extra_keys],
-                           F.col(key).alias("_metric_key"), _no_split(key).alias("_right_split"),
-                           *[c for c in metrics.columns if c != key and c not in extra_keys])
+                           F.col(key).alias("_metric_key"), _no_split(key).alias("_right_split"), *fields)
     split_here = [SPLIT] if SPLIT not in df.columns else []
     df = with_split(df, id_col)
     cond = _equal_keys(df, right, [(k, f"_rk_{k}") for k in extra_keys] + [(id_col, "_metric_key"), (SPLIT, "_right_split")])
-    return df.join(right, cond, "left").drop("_metric_key", "_right_split", *split_here, *[f"_rk_{k}" for k in extra_keys])
+    out = df.join(right, cond, "left").drop("_metric_key", "_right_split", *split_here, *[f"_rk_{k}" for k in extra_keys])
+    if not match_null_keys:
+        return out
+    return _with_null_key_row(out, metrics.where(F.col(key).isNull()), key, id_col, fields, extra_keys)
+
+
+def zero_as_null(column: str) -> Column:
+    """A student number in which 0 and null are one key, written as null: joins spread null keys over all tasks."""
+    return F.nullif(F.col(column), F.lit(0).cast("bigint")).alias(column)
 
 
-def join_fee_lines(apps: DataFrame, lines: DataFrame, id_col: str = "id",
-                   key: str = "student_id") -> DataFrame:
-    """Fan each application out over its student's ledger lines (left join, null never matches)."""
-    return apps.join(lines, apps[id_col] == lines[key], "left")
+#: Pieces of a hot key that one task's share of rows is cut into, so that hashing deals them out evenly.
+PIECES_PER_TASK = 16
+PIECE = "_piece"
+
+
+def hot_keys(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """(hot, pieces) of the keys that hold more than half of one task's share of ``rows``.
+
+    A frequent-items sketch finds them in one pass.  They are at most two for each task, whatever the data.
+    """
+    counted = rows.agg(F.expr(f"approx_top_k({key}, {2 * tasks}, {20 * tasks})").alias("top"), F.count(key).alias("n"))
+    return counted.select("n", F.inline("top")).where(F.col("count") * 2 * tasks > F.col("n")).select(
+        F.col("item").alias("hot"), F.ceil(F.col("count") * tasks * PIECES_PER_TASK / F.col("n")).cast("int").alias("pieces"))
+
+
+def in_pieces(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add the piece of its key that each row belongs to: 0 but for hot keys."""
+    return rows.join(F.broadcast(hot), rows[key] == hot["hot"], "left").withColumn(
+        PIECE, F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("pieces").cast("bigint")), F.lit(0).cast("bigint"))).drop("hot", "pieces")
+
+
+def join_fee_lines(apps: DataFrame, lines: DataFrame, id_col: str = "id", key: str = "student_id") -> DataFrame:
+    """Fan each application out over its student's ledger lines (left join, null never matches).
+
+    The lines of an account with a large share of the ledger are dealt out in pieces, which its applications meet one
+    by one; applications without a number are spread as well.
+    """
+    lines = lines.where(F.col(key).isNotNull())
+    tasks = int(apps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(lines, key, min(tasks, 10_000))
+    dealt = in_pieces(lines, key, hot).withColumnRenamed(PIECE, "_line_piece")
+    alone = F.when(F.col(id_col).isNull(), F.xxhash64(*apps.columns)).otherwise(F.lit(0).cast("bigint"))
+    asking = apps.join(F.broadcast(hot), apps[id_col] == hot["hot"], "left").withColumn(PIECE, F.explode(F.when(
+        F.col("hot").isNotNull(), F.sequence(F.lit(0).cast("bigint"), F.col("pieces").cast("bigint") - 1)).otherwise(F.array(alone))))
+    joined = asking.join(dealt, (asking[id_col] == dealt[key]) & (asking[PIECE] == dealt["_line_piece"]), "left")
+    # a hot key has lines by definition, so where one of its pieces has none nothing is lost
+    return joined.where(F.col("hot").isNull() | F.col("_line_piece").isNotNull()).drop("hot", "pieces", PIECE, "_line_piece")
 
 
 def fill_money_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitledger.functions.programmes import (
@@ -31,11 +31,15 @@ from admitledger.operators.conform import require_columns
 from admitledger.operators.fees import fee_metrics_signed
 from admitledger.operators.relational import (
     dedupe_agents,
+    dedupe_first,
     fill_money_zero,
     filter_cohort,
     filter_enrolled_fees,
     join_agents,
+    join_fee_lines,
     join_fee_metrics,
+    with_split,
+    zero_as_null,
 )
 from admitledger.rules import AGENT_FIELDS, MONEY_COLUMNS
 from admitledger.sources.extracts import read_extracts
@@ -56,52 +60,65 @@ def build_enrolment_report_cohort(apps: DataFrame, agents: DataFrame, fees: Data
     require_columns(apps, COHORT_APPLICATION_COLUMNS, "applications")
     require_columns(agents, ("banner_id", *AGENT_FIELDS), "agent_links")
     chosen = apps.select("source_file", "source_row", *COHORT_APPLICATION_COLUMNS)
-    chosen = filter_cohort(chosen, cohort).withColumn("id", _zero("id"))
+    chosen = filter_cohort(chosen, cohort).withColumn("id", zero_as_null("id"))
     derived = chosen.withColumns({
         "Application_Year": academic_year("application_date"),
         "PresessionalCourse": pre_sessional_flag("program"),
         "Summer_School": summer_school_flag("program"),
         "Pathway": pathway_label("oncampus"),
     })
-    first = dedupe_agents(agents.withColumn("banner_id", _zero("banner_id")))
-    joined = join_agents(derived, first, match_null_keys=False)
-    metrics = fee_metrics_signed(fees.withColumn("student_id", _zero("student_id")))
-    joined = fill_money_zero(join_fee_metrics(joined, metrics), MONEY_COLUMNS)
+    first = dedupe_agents(agents.withColumn("banner_id", zero_as_null("banner_id")))
+    joined = join_agents(with_split(derived, "id"), first)
+    metrics = fee_metrics_signed(fees.withColumn("student_id", _zero("student_id"))).withColumn(
+        "student_id", zero_as_null("student_id"))
+    joined = fill_money_zero(join_fee_metrics(joined, metrics, match_null_keys=True), MONEY_COLUMNS)
     crm = "agent_code_agency_assisting_application"
     return joined.select(
         "source_file", "source_row",
         resolve_agent_code("agency_code", crm).alias("Agent_Code"),
         agent_source("agency_code", crm).alias("Agent_Source"),
         resolve_agent_name("agency_name", "agency_assisting_application").alias("Agent_Name"),
-        F.col("id").alias("Student_ID"), "application_date", "entry_term", "domicile_desc",
+        _zero("id").alias("Student_ID"), "application_date", "entry_term", "domicile_desc",
         "residence_description", recode_level("levl_code").alias("levl_code"), "faculty_name",
         "program", "program_description", "oncampus", "latest_decision", "apdc_desc2",
         "registration_code", "Application_Year", "PresessionalCourse", "Summer_School",
         "Pathway", "agent_code_post_app", "post_app_agent", *MONEY_COLUMNS)
 
 
+#: Columns of the line report and the extract columns they come from; absent ones are left out.
+LINE_APPLICATION_COLUMNS = {
+    "Agent_Code_banner": "agency_code", "Agent_Name_banner": "agency_name", "Program_Code": "program",
+    "Program_Description": "program_description", "Faculty": "faculty_name", "Level_Code": "levl_code",
+    "Application_Date": "application_date",
+}
+LINE_AGENT_COLUMNS = {
+    "Agent_Code_crm": "agent_code_agency_assisting_application", "Agent_Name_crm": "agency_assisting_application",
+}
+LINE_FEE_COLUMNS = {
+    "line_row": "source_row", "Transaction_Type": "transaction_type", "Sponsor_Code": "sponsor_code",
+    "Enrolment_Status": "enrolment_status", "Original_Transaction_Value": "original_transaction_value",
+}
+
+
+def _present(df: DataFrame, columns: dict[str, str]) -> list[Column]:
+    return [F.col(source).alias(name) for name, source in columns.items() if source in df.columns]
+
+
 def build_enrolment_report_lines(apps: DataFrame, agents: DataFrame, fees: DataFrame) -> DataFrame:
-    a = apps.select("source_file", "source_row", _zero("id").alias("Student_ID"),
-                    F.col("id").alias("_id"),
-                    F.col("agency_code").alias("Agent_Code_banner"),
-                    F.col("agency_name").alias("Agent_Name_banner"),
-                    F.col("program").alias("Program_Code"),
-                    F.col("program_description").alias("Program_Description"),
-                    F.col("faculty_name").alias("Faculty"), F.col("levl_code").alias("Level_Code"),
-                    F.col("application_date").alias("Application_Date"))
-    first = dedupe_agents(agents.withColumn("banner_id", _zero("banner_id")))
-    crm = first.select(F.col("banner_id").alias("_bid"),
-                       F.col("agent_code_agency_assisting_application").alias("Agent_Code_crm"),
-                       F.col("agency_assisting_application").alias("Agent_Name_crm"))
-    with_agent = a.join(crm, a["Student_ID"] == crm["_bid"], "left").drop("_bid")
-    lines = filter_enrolled_fees(fees).select(
-        F.col("student_id").alias("_sid"), F.col("source_row").alias("line_row"),
-        F.col("transaction_type").alias("Transaction_Type"),
-        F.col("sponsor_code").alias("Sponsor_Code"),
-        F.col("enrolment_status").alias("Enrolment_Status"),
-        F.col("original_transaction_value").alias("Original_Transaction_Value"))
-    out = with_agent.join(lines, with_agent["_id"] == lines["_sid"], "left")
-    return out.drop("_id", "_sid")
+    """Applications beside their CRM agent and each enrolled ledger line; columns that an extract lacks are left out.
+
+    Without ``enrolment_status`` every ledger line counts as enrolled.
+    """
+    order = [c for c in ("source_file", "source_row") if c in apps.columns]
+    a = apps.select(*order, zero_as_null("id"), F.col("id").alias("_id"), *_present(apps, LINE_APPLICATION_COLUMNS))
+    fields = [c for c in AGENT_FIELDS if c in agents.columns]
+    first = dedupe_first(agents.withColumn("banner_id", zero_as_null("banner_id")), "banner_id", fields)
+    with_agent = join_agents(a, first, fields)
+    named = with_agent.select(*order, _zero("id").alias("Student_ID"), "_id", *_present(a, {c: c for c in LINE_APPLICATION_COLUMNS}),
+                              *_present(first, LINE_AGENT_COLUMNS))
+    enrolled = filter_enrolled_fees(fees) if "enrolment_status" in fees.columns else fees
+    lines = enrolled.select(F.col("student_id").alias("_sid"), *_present(fees, LINE_FEE_COLUMNS))
+    return join_fee_lines(named, lines, "_id", "_sid").drop("_id", "_sid")
 
 
 def enrolment_report_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:

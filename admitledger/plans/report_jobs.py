@@ -28,6 +28,7 @@ from admitledger.operators.relational import (
     join_agents,
     join_fee_lines,
     join_fee_metrics,
+    zero_as_null,
 )
 from admitledger.plans.reports import (
     build_enrolment_report,
@@ -305,12 +306,11 @@ def commissionable_by_profile(apps: DataFrame, fees: DataFrame) -> DataFrame:
     comp = fee_components(filter_enrolled_fees(fees))
     s = scholarship(F.col("reduction"))
     amounts = comp.select(
-        F.col("student_id").alias("_sid"),
-        commissionable_floored(F.col("tuition"), s).alias("_floored"),
+        "student_id", commissionable_floored(F.col("tuition"), s).alias("_floored"),
         commissionable_signed(F.col("tuition"), s).alias("_signed"))
-    keyed = apps.select("source_file", "source_row", F.col("id").alias("APPLICANT_NO"),
-                        F.coalesce(F.col("id"), F.lit(0).cast("bigint")).alias("_key"))
-    joined = keyed.join(amounts, keyed["_key"] == amounts["_sid"], "left")
+    keyed = apps.select("source_file", "source_row", F.col("id").alias("APPLICANT_NO"), zero_as_null("id"))
+    amounts = amounts.withColumn("student_id", zero_as_null("student_id"))
+    joined = join_fee_metrics(keyed, amounts, match_null_keys=True)
     zero = F.lit(0).cast("decimal(18,2)")
     current = F.when(F.col("APPLICANT_NO").isNull(), zero).otherwise(F.coalesce("_floored", zero))
     return joined.select("source_file", "source_row", "APPLICANT_NO",

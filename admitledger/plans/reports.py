@@ -13,6 +13,7 @@ rows of one report reaching another.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ from admitledger.operators.relational import (
     join_agents,
     join_fee_metrics,
     with_split,
+    zero_as_null,
 )
 from admitledger.rules import (
     AGENT_FIELDS,
@@ -150,11 +152,12 @@ def _load_applications(apps: DataFrame, wanted: Sequence[str], extra_keys: Seque
 
 
 def _joined(apps: DataFrame, agents: DataFrame, metrics: DataFrame, rules: ReportRules,
-            extra_keys: Sequence[str], tap: Tap) -> DataFrame:
+            extra_keys: Sequence[str], tap: Tap, null_metrics: bool = False) -> DataFrame:
     agents_first = dedupe_agents(agents, extra_keys)
     joined = join_agents(with_split(apps, "id"), agents_first, match_null_keys=rules.match_null_keys,
                          extra_keys=extra_keys, tap=tap)
-    joined = join_fee_metrics(joined, tap("fee_students", metrics), extra_keys=extra_keys).drop(SPLIT)
+    joined = join_fee_metrics(joined, tap("fee_students", metrics), extra_keys=extra_keys,
+                              match_null_keys=null_metrics).drop(SPLIT)
     return fill_money_zero(joined, MONEY_COLUMNS)
 
 
@@ -240,14 +243,12 @@ def build_enrolment_report_modular(apps: DataFrame, agents: DataFrame, fees: Dat
     agent row of key 0 (and any ledger student 0).  Missing amounts become 0.
     """
     apps = select_available(apps, (*ORDER, *OLDER_APPLICATION_COLUMNS))
-    apps = apps.withColumn("id", F.coalesce(F.col("id"), F.lit(0).cast("bigint")))
-    agents = agents.withColumn("banner_id", F.coalesce(F.col("banner_id"), F.lit(0).cast("bigint")))
-    metrics = fee_metrics_signed(fees, codes=rules.pre_sessional)
-    zero_rules = ReportRules(pre_sessional=rules.pre_sessional, summer_school=rules.summer_school,
-                             placeholder=rules.placeholder, year_start_month=rules.year_start_month,
-                             match_null_keys=False)
-    joined = _joined(derive_application_fields(apps, rules), agents, metrics, zero_rules, (),
-                     _no_tap)
+    apps = apps.withColumn("id", zero_as_null("id"))
+    agents = agents.withColumn("banner_id", zero_as_null("banner_id"))
+    metrics = fee_metrics_signed(fees, codes=rules.pre_sessional).withColumn("student_id", zero_as_null("student_id"))
+    joined = _joined(derive_application_fields(apps, rules), agents, metrics, replace(rules, match_null_keys=True), (),
+                     _no_tap, null_metrics=True)
+    joined = joined.withColumn("id", F.coalesce("id", F.lit(0).cast("bigint")))
     p = _agent_fields(Projection.of(joined), "Agent_Code", "Agent_Source", "Agent_Name",
                       "Student_ID")
     p = _clean(p, rules, _OLDER_FALLBACKS, (), ())
