@@ -9,7 +9,7 @@ from admitledger.functions.text import WHITE_SPACE_CHARS, is_blank, strip_ws
 from admitledger.operators.fees import VALUE, commissionable_floored, fee_components, scholarship
 from admitledger.operators.relational import filter_enrolled_fees
 from admitledger.plans.reports import build_enrolment_report
-from admitledger.rules import PLACEHOLDER
+from admitledger.rules import HOLDING_ACCOUNT, PLACEHOLDER
 from admitledger.session import materialize
 from admitledger.sources.extracts import read_extracts, read_table
 
@@ -96,3 +96,24 @@ def agent_code_recovery(apps: DataFrame, agents: DataFrame, fees: DataFrame) ->
 
 def agent_code_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agent_code_recovery(*read_extracts(spark, data_dir))
+
+
+def holding_receipt_matches(fees: DataFrame, holding_account: int = HOLDING_ACCOUNT) -> DataFrame:
+    """Receipts of the holding account, each with the student whose unpaid charge it could settle.
+
+    A student is named only if it is the only one who owes just this amount and no other receipt has it.  Charges
+    and receipts are counted by amount before they meet, so common amounts make no pairs.
+    """
+    receipts = fees.where((F.col("student_id") == holding_account) & (F.col(VALUE) < 0)).select(
+        "source_file", "source_row", "transaction_date", (-F.col(VALUE)).cast("decimal(18,2)").alias("amount")).distinct()
+    owing = fee_arrears(fees.where(F.col("student_id") != holding_account)).groupBy(F.col("unpaid").alias("amount")).agg(
+        F.count_distinct("student_id").alias("students"), F.min("student_id").alias("owing_student"))
+    amounts = receipts.groupBy("amount").agg(F.count("*").alias("same_amount")).join(owing, "amount", "left")
+    candidates = F.coalesce("students", F.lit(0).cast("long"))
+    return receipts.join(amounts, "amount").select(
+        "source_file", "source_row", "transaction_date", "amount", candidates.alias("candidate_students"), "same_amount",
+        F.when((candidates == 1) & (F.col("same_amount") == 1), F.col("owing_student")).alias("student_id"))
+
+
+def holding_receipt_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holding_receipt_matches(read_table(spark, data_dir, "fee_lines"))

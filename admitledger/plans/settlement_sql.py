@@ -48,3 +48,15 @@ SELECT source_file, source_row, APPLICANT_NO, AGENT_NAME, COMMISSIONABLE_AMOUNT,
 FROM report LEFT JOIN best ON agency = lower(regexp_replace(trim(AGENT_NAME), '\s+', ' ', 'g'))
 WHERE AGENT_CODE = '--' AND AGENT_NAME <> '--'
 """
+
+HOLDING_RECEIPT_MATCHES_SQL = f"""
+WITH arrears AS ({FEE_ARREARS_SQL}),
+receipts AS (SELECT DISTINCT source_file, source_row, transaction_date, -original_transaction_value AS amount
+             FROM fee_lines WHERE student_id = 999999999 AND original_transaction_value < 0),
+counted AS (SELECT *, count(*) OVER (PARTITION BY amount) AS same_amount FROM receipts),
+owing AS (SELECT unpaid, count(DISTINCT student_id) AS n, min(student_id) AS student FROM arrears
+          WHERE student_id <> 999999999 GROUP BY 1)
+SELECT source_file, source_row, transaction_date, amount, coalesce(n, 0) AS candidate_students, same_amount,
+       CASE WHEN n = 1 AND same_amount = 1 THEN student END AS student_id
+FROM counted LEFT JOIN owing ON unpaid = amount
+"""

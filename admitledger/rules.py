@@ -29,6 +29,9 @@ REDUCTION_SPONSOR_TEXT = "Tuition Fee Reduction"
 ENROLLED_STATUS = "EN"
 CHARGE_TRANSACTION = "T"
 
+# Student number of the ledger's holding account for receipts not yet allocated.
+HOLDING_ACCOUNT = 999999999
+
 # Placeholder written into blank agent and residency cells.
 PLACEHOLDER = "--"
 
