@@ -1,53 +1,36 @@
-"""A per-student agent lookup table maintained from CRM extracts as they arrive.
+"""A per-student agent lookup table kept current while CRM extracts stream in.
 
-Each delivered batch (one or more whole source files) is reduced to its first
-row per student, and only students the table does not hold yet are appended.
-A student's row is therefore the first one ever seen and later batches never
-replace it; re-delivering a batch appends nothing.  The anti join reads only
-the key column of the table, and the null student number is one key.
+A streaming aggregation keeps each student's first CRM row in file order as keyed state under the query's checkpoint,
+with the null student number as one key.  Files arrive in that order, so later ones never replace a row, and a file
+that is delivered twice changes nothing.  Only students whose row is new leave a micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from admitledger.operators.relational import dedupe_agents
 from admitledger.session import run_folder
-from admitledger.sources.extracts import read_table
+from admitledger.sources.extracts import AGENT_LINKS_SCHEMA
+from admitledger.streaming.keyed_table import keep_table, read_keyed_table
 
 
-def _existing_keys(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path).select(F.col("banner_id").alias("_known"))
-    except AnalysisException:
-        return None
+def start_agent_lookup(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_location: str,
+                       files_per_trigger: int = 100, file_pattern: str = "*.parquet") -> StreamingQuery:
+    """Take in the CRM files that have arrived in ``source_dir`` since the last start, then stop."""
+    rows = (spark.readStream.schema(AGENT_LINKS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+            .option("pathGlobFilter", file_pattern).parquet(source_dir))
+    return (dedupe_agents(rows).writeStream.outputMode("update").foreachBatch(keep_table(table_dir, dedupe_agents))
+            .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
 
 
-def merge_agent_batch(batch: DataFrame, table_path: str) -> None:
-    """Upsert one delivered batch: insert students not yet in the table, keep existing rows."""
-    spark = batch.sparkSession
-    first = dedupe_agents(batch)
-    known = _existing_keys(spark, table_path)
-    if known is not None:
-        first = first.join(known, first["banner_id"].eqNullSafe(known["_known"]), "left_anti")
-    first.write.mode("append").parquet(table_path)
-
-
-def replay_agent_batches(agents: DataFrame, table_path: str, batches: int = 4) -> None:
-    """Backfill the lookup from a history of CRM rows, delivering whole files in file order.
-
-    Only the distinct file names reach the driver, to cut them into batches.
-    """
-    files = sorted(r[0] for r in agents.select("source_file").distinct().collect())
-    size = max(1, -(-len(files) // max(1, batches)))
-    for start in range(0, len(files), size):
-        chunk = files[start:start + size]
-        merge_agent_batch(agents.where(F.col("source_file").isin(chunk)), table_path)
+def read_agent_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_keyed_table(spark, table_dir, dedupe_agents)
 
 
 def agent_lookup_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{run_folder(spark, 'agent_lookup')}/lookup"
-    replay_agent_batches(read_table(spark, data_dir, "agent_links"), path)
-    return spark.read.parquet(path)
+    """Stream the CRM table as it lies and return the lookup."""
+    base = run_folder(spark, "agent_lookup")
+    start_agent_lookup(spark, data_dir, f"{base}/table", f"{base}/checkpoint", file_pattern="agent_links.parquet").awaitTermination()
+    return read_agent_lookup(spark, f"{base}/table")

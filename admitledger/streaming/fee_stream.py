@@ -6,11 +6,9 @@ the state store under the query's checkpoint.  No watermark is set, because
 no line may be dropped for lateness: a line extracted 400 days after it was
 posted still updates its student.  The state holds one row per student.
 
-Each micro-batch writes the students it changed into its own ``epoch=<n>``
-folder with overwrite, so a micro-batch replayed after a restart rewrites the
-same folder instead of adding to it.  Every stored value is a running
-maximum, so the current table is the per-student maximum over all epochs;
-:func:`read_fee_metrics` computes it and derives the report amounts.
+Every value is a running maximum, so the stored table is the per-student maximum
+over what the micro-batches changed; :func:`read_fee_metrics` derives the report
+amounts from it.
 """
 
 from __future__ import annotations
@@ -23,12 +21,11 @@ from admitledger.operators.fees import fee_components, metrics_from_components
 from admitledger.operators.relational import filter_enrolled_fees
 from admitledger.session import run_folder
 from admitledger.sources.extracts import FEE_LINES_SCHEMA
+from admitledger.streaming.keyed_table import keep_table, read_keyed_table
 
 
-def _epoch_writer(table_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
-    return write
+def _latest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("student_id").agg(*[F.max(c).alias(c) for c in ("tuition", "reduction", "deposit")])
 
 
 def start_fee_metrics_stream(spark: SparkSession, source_dir: str, table_dir: str,
@@ -48,7 +45,7 @@ def start_fee_metrics_stream(spark: SparkSession, source_dir: str, table_dir: st
     lines = reader.parquet(source_dir)
     maxima = fee_components(filter_enrolled_fees(lines))
     writer = (maxima.writeStream.outputMode("update")
-              .foreachBatch(_epoch_writer(table_dir))
+              .foreachBatch(keep_table(table_dir, _latest))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="30 seconds")
@@ -56,12 +53,8 @@ def start_fee_metrics_stream(spark: SparkSession, source_dir: str, table_dir: st
 
 
 def read_fee_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current per-student metrics: running maxima over all epochs, then report amounts."""
-    epochs = spark.read.parquet(table_dir)
-    maxima = epochs.groupBy("student_id").agg(F.max("tuition").alias("tuition"),
-                                              F.max("reduction").alias("reduction"),
-                                              F.max("deposit").alias("deposit"))
-    return metrics_from_components(maxima)
+    """The current per-student metrics as report amounts."""
+    return metrics_from_components(read_keyed_table(spark, table_dir, _latest))
 
 
 def fee_metrics_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
+from decimal import Decimal
 
 from conftest import assert_same_rows, duck, spark_rows
+from pyspark.sql import functions as F
 
 from admitledger.operators.fees import fee_metrics
-from admitledger.operators.relational import dedupe_agents
 from admitledger.plans.report_sql import FEE_METRICS_SQL
-from admitledger.sources.extracts import read_table
-from admitledger.streaming.agent_lookup import merge_agent_batch, replay_agent_batches
+from admitledger.sources.extracts import AGENT_LINKS_SCHEMA, FEE_LINES_SCHEMA, read_table
+from admitledger.streaming import keyed_table, month_close
+from admitledger.streaming.agent_lookup import read_agent_lookup, start_agent_lookup
 from admitledger.streaming.fee_stream import read_fee_metrics, start_fee_metrics_stream
 
 
@@ -42,32 +45,44 @@ def test_fee_stream_survives_restarts(spark, sf001, tmp_path):
     assert_same_rows(got, duck(sf001), FEE_METRICS_SQL)
 
 
-def test_agent_lookup_equals_first_rows(spark, sf001, tmp_path):
-    agents = read_table(spark, sf001, "agent_links")
-    path = str(tmp_path / "lookup")
-    replay_agent_batches(agents, path, batches=2)
-    first_file = sorted(r[0] for r in agents.select("source_file").distinct().collect())[0]
-    # re-delivering a batch changes nothing
-    merge_agent_batch(agents.where(agents.source_file == first_file), path)
-    got = spark.read.parquet(path)
-    assert spark_rows(got) == spark_rows(dedupe_agents(agents).select(*got.columns))
+def test_agent_lookup_keeps_first_seen(spark, tmp_path):
+    """Files of made-up CRM rows: a null key, a null first row, a later conflict and a second delivery."""
+    def deliver(name, rows):
+        table = spark.createDataFrame([(None, *r[1:3], r[0], r[3], None, None, None, None) for r in rows], AGENT_LINKS_SCHEMA)
+        table.coalesce(1).write.mode("append").parquet(str(tmp_path / "arrivals" / name))
+        start_agent_lookup(spark, str(tmp_path / "arrivals" / "*"), str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+        return {r.banner_id: r.agent_code_agency_assisting_application
+                for r in read_agent_lookup(spark, str(tmp_path / "table")).collect()}
 
+    first = [(1, "a.xlsx", 2, None), (1, "a.xlsx", 3, "X"), (None, "a.xlsx", 4, "N")]
+    later = [(1, "b.xlsx", 1, "Y"), (None, "b.xlsx", 2, "M"), (2, "b.xlsx", 3, "Z")]
+    assert deliver("1", first) == {1: None, None: "N"}
+    assert deliver("2", later) == {1: None, None: "N", 2: "Z"}
+    assert deliver("3", later) == {1: None, None: "N", 2: "Z"}
 
-def test_agent_lookup_keeps_first_seen(spark, tmp_path):
-    schema = ("banner_id bigint, agent_code_agency_assisting_application string, "
-              "agency_assisting_application string, agent_code_post_app string, "
-              "post_app_agent string, source_file string, source_row bigint")
-    # made-up CRM rows: a null key, a null first row, and a later conflicting file
-    first = spark.createDataFrame([(1, None, None, None, None, "a.xlsx", 2),
-                                   (1, "X", "Xn", None, None, "a.xlsx", 3),
-                                   (None, "N", "Nn", None, None, "a.xlsx", 4)], schema)
-    later = spark.createDataFrame([(1, "Y", "Yn", None, None, "b.xlsx", 1),
-                                   (None, "M", "Mn", None, None, "b.xlsx", 2),
-                                   (2, "Z", "Zn", None, None, "b.xlsx", 3)], schema)
-    path = str(tmp_path / "lookup")
-    merge_agent_batch(first, path)
-    merge_agent_batch(later, path)
-    merge_agent_batch(later, path)
-    rows = {r["banner_id"]: r["agent_code_agency_assisting_application"]
-            for r in spark.read.parquet(path).collect()}
-    assert rows == {1: None, None: "N", 2: "Z"}
+
+def test_keyed_table_merges_old_changes(spark, tmp_path):
+    """Rows survive merging, a replayed micro-batch changes nothing, and few folders are read."""
+    folder = str(tmp_path / "table")
+    combine = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+    write = keyed_table.keep_table(folder, combine)
+    for epoch in [*range(23), 19, 22]:
+        write(spark.createDataFrame([(epoch % 5, epoch), (100 + epoch, 0)], "k int, v int"), epoch)
+    found = {r.k: r.v for r in keyed_table.read_keyed_table(spark, folder, combine).collect()}
+    assert found == {**{100 + e: 0 for e in range(23)}, **{e % 5: e for e in range(23)}}
+    assert [f.rsplit("/", 1)[1] for f in keyed_table._folders(spark, folder)] == ["base=19", "epoch=20", "epoch=21", "epoch=22"]
+
+
+def test_months_close_once(spark, sf001, odd_dir, tmp_path):
+    for folder in (sf001, odd_dir):
+        assert_same_rows(month_close.ledger_month_close_job(spark, folder), duck(folder), month_close.LEDGER_MONTH_CLOSE_SQL)
+    # a line may come again in a later file; made-up lines at the edges of the grace
+    line = lambda row, posted, arrived: ("r", "f", row, 1, None, None, None, Decimal(10), None, None, None, None, posted, arrived)
+    day = dt.datetime
+    january = [line(1, day(2024, 1, 31), day(2024, 3, 1, 23)), line(2, day(2024, 1, 1), day(2024, 3, 2)), line(3, day(2024, 1, 1), day(2025, 1, 30))]
+    places = [str(tmp_path / name) for name in ("lines/*", "journal", "checkpoint")]
+    for n, lines in enumerate((january[:2], january[1:], january)):
+        spark.createDataFrame(lines, FEE_LINES_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "lines" / str(n)))
+        month_close.start_month_close(spark, *places).awaitTermination()
+    found = {r.month: (r.lines, r.posted, r.adjusted) for r in month_close.month_totals(spark, places[1]).collect()}
+    assert found == {dt.date(2024, 1, 1): (1, 10, 0), dt.date(2024, 2, 1): (1, 0, 10), dt.date(2024, 12, 1): (1, 0, 10)}
