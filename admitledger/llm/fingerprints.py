@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from admitledger.llm.words import BETWEEN_SPACES, blocks, find_words, shingles
 
@@ -91,6 +91,20 @@ def _compared(a: pd.Series, b: pd.Series) -> pd.DataFrame:
                          "n_shingles": [distinct(x) for x, _ in pairs]})
 
 
+@F.pandas_udf(StructType().add("fingerprint", StringType()).add("others", ArrayType(
+    StructType().add("fingerprint", StringType()).add("resemblance", DoubleType()))))
+def _compared_texts(*columns: pd.Series) -> pd.DataFrame:
+    out = []
+    for part in blocks(columns[0].tolist()):
+        rows = list(zip(*(c.iloc[part] for c in columns)))
+        texts = list({text: None for row in rows for text in row})
+        sketches = dict(zip(texts, sketch(texts)))
+        packed = {text: pack(s) for text, s in sketches.items()}
+        out += [(packed[text], [{"fingerprint": packed[o], "resemblance": resemblance(sketches[text], sketches[o])} for o in others])
+                for text, *others in rows]
+    return pd.DataFrame(out, columns=["fingerprint", "others"])
+
+
 def fingerprint(text: Column | str) -> Column:
     """Fingerprint of a text column.
 
@@ -100,6 +114,14 @@ def fingerprint(text: Column | str) -> Column:
     return _fingerprint(text)
 
 
+def compared_texts(text: Column | str, *others: Column | str) -> Column:
+    """Struct of a text's ``fingerprint`` and, for each other text, its ``fingerprint`` and ``resemblance`` (``others``).
+
+    The same as :func:`fingerprint` and :func:`compared`, in one pass that takes equal texts of neighbouring rows once.
+    """
+    return _compared_texts(text, *others)
+
+
 def merged(parts: Column | str) -> Column:
     """Fingerprint of all texts together whose fingerprints are in an array column."""
     return _merged(parts)

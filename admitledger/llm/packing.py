@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitledger.llm.tables import free_name, read
-from admitledger.llm.tokens import encoder
+from admitledger.llm.tokens import BLOCK_CHARS, encoder
 from admitledger.llm.words import blocks
 from admitledger.session import ship_package
 
@@ -116,13 +116,15 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", tiers: tuple[int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 36
-        packer, encode = Packer(tiers), encoder(tokenizer).encode
+        packer = Packer(tiers)
         ids: dict[int, np.ndarray] = {}
-        rows: dict[int, pa.RecordBatch] = {}
-        made, n, docs_seen = dict.fromkeys(tiers, 0), 0, 0
+        # other columns of the documents that have tokens left, and their numbers in ascending order
+        rows: list[pa.RecordBatch] = []
+        numbers: list[int] = []
+        made, n, columns = dict.fromkeys(tiers, 0), 0, None
 
-        def written(windows: list[tuple[int, list[Piece]]]) -> pa.RecordBatch:
-            nonlocal n
+        def written(windows: list[tuple[int, list[Piece]]]) -> Iterator[pa.RecordBatch]:
+            nonlocal n, rows, numbers
             out, of = [], []
             for window, pieces in windows:
                 step = task | made[window] // max(1, step_tokens // window) * len(tiers) + tiers.index(window)
@@ -131,35 +133,40 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", tiers: tuple[int,
                 for doc, start, length in pieces:
                     token_ids = ids[doc][start:start + length].astype("<u4").tobytes()
                     out.append((start, length, token_ids, len(ids[doc]), task | n, offset, window, step))
-                    of.append(rows[doc])
+                    of.append(doc)
                     offset += length
                 n += 1
-            old = pa.Table.from_batches(of).combine_chunks()
-            made_of = [pa.array(c, f.type) for c, f in zip(zip(*out), arrow_new)]
-            return pa.Table.from_arrays([*old.columns, *made_of], names=[*old.column_names, *arrow_new.names])
-
-        def flushed(windows):
-            if windows:
-                yield from written(windows).to_batches()
-            alive = {p[0] for queue in packer.waiting.values() for p in queue}
-            for doc in ids.keys() - alive:
-                del ids[doc], rows[doc]
-
-        ready, size = [], 0
+            table = pa.Table.from_batches(rows, columns)
+            if out:
+                old = table.take(np.searchsorted(numbers, of).astype(np.int64))
+                made_of = [pa.array(c, f.type) for c, f in zip(zip(*out), arrow_new)]
+                yield from pa.Table.from_arrays([*old.columns, *made_of], names=[*old.column_names, *arrow_new.names]
+                                                ).combine_chunks().to_batches()
+            alive = sorted({p[0] for queue in packer.waiting.values() for p in queue})
+            rows, numbers = table.take(np.searchsorted(numbers, alive).astype(np.int64)).combine_chunks().to_batches(), alive
+            left = {doc: ids[doc].copy() for doc in alive}
+            ids.clear()
+            ids.update(left)
+
+        seen, ready, size = 0, [], 0
         for batch in batches:
             texts = batch.column(source).to_pylist()
             others = batch.drop_columns([source])
-            for part in blocks(texts):
-                for i, tokens in zip(range(part.start, part.stop), encode(texts[part])):
-                    doc, docs_seen = docs_seen, docs_seen + 1
-                    ids[doc], rows[doc] = np.append(tokens, tokens.dtype.type(end_id)), others.slice(i, 1)
-                    ready += packer.add(doc, len(ids[doc]))
-                    size += len(ids[doc])
+            columns = others.schema
+            for part in blocks(texts, BLOCK_CHARS):
+                tokens, bounds = encoder(tokenizer).encode_closed(texts[part], end_id)
+                rows.append(others.slice(part.start, part.stop - part.start))
+                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    ids[seen] = tokens[a:b]
+                    numbers.append(seen)
+                    ready += packer.add(seen, b - a)
+                    seen += 1
+                size += len(tokens)
                 if size >= GATHER_TOKENS:
-                    yield from flushed(ready + list(packer.windows()))
+                    yield from written(ready + list(packer.windows()))
                     ready, size = [], 0
-        yield from flushed(ready + list(packer.windows()) + list(packer.windows(last=True)))
-        encoder(tokenizer).forget()
+        if columns is not None:
+            yield from written(ready + list(packer.windows()) + list(packer.windows(last=True)))
 
     return given.mapInArrow(run, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitledger.llm.tables import read
-from admitledger.llm.tokens import encoder
+from admitledger.llm.tokens import BLOCK_CHARS, encoder
 from admitledger.llm.words import blocks as text_blocks
 from admitledger.session import discard, materialize, run_folder, ship_package
 
@@ -67,27 +67,30 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
                  end_id: int = END_ID) -> str:
     """Write the ids of all documents, in ascending order of ``key``, to a new folder ``path``.
 
+    The order holds through the files of ``blocks`` by name and through the rows of each.
+
     The end id closes each document; null and empty texts have it alone.  Rows without a key come first,
     and equal keys stay side by side.  Ranks are counted over all documents; their number is that of the
     vocabulary.  Nothing else of a document is written, so its other columns may have any names.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    # rows with equal keys, or without one, are dealt out by their text
+    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("spread"))
 
     def tokenise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = 0
         for frame in frames:
             texts = frame.text.tolist()
-            for part in text_blocks(texts):
-                ids = [np.append(x, x.dtype.type(end_id)) for x in encoder(tokenizer).encode(texts[part])]
-                sizes = [len(x) for x in ids]
+            for part in text_blocks(texts, BLOCK_CHARS):
+                ids, bounds = encoder(tokenizer).encode_closed(texts[part], end_id)
+                sizes = np.diff(bounds)
                 keys = [None if pd.isna(k) else int(k) for k in frame.key.iloc[part]]
                 yield pd.DataFrame({"before": [before], "keys": [keys], "sizes": [sizes],
-                                    "ids": [np.concatenate(ids).astype("<u4").tobytes()]})
-                before += sum(sizes)
+                                    "ids": [ids.astype("<u4").tobytes()]})
+                before += len(ids)
 
-    ordered = docs.repartitionByRange("key").sortWithinPartitions("key")
+    ordered = docs.repartitionByRange("key", "spread").sortWithinPartitions("key", "spread").select("key", "text")
     plain = materialize(ordered.mapInPandas(tokenise, "before long, keys array<long>, sizes array<int>, ids binary").withColumn(
         "shard", F.spark_partition_id()), "token-files", compression="zstd")
     counts = _token_counts(plain).collect()
@@ -102,7 +105,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     def coded(ids: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([encode(shared.value[np.frombuffer(x, "<u4")]) for x in ids], columns=["control", "data"])
 
-    plain.select("shard", "before", "keys", "sizes", coded("ids").alias("c")).select(
+    # files are numbered by range, so their names are in the order of the documents
+    in_order = plain.repartitionByRange("shard", "before").sortWithinPartitions("shard", "before")
+    in_order.select("shard", "before", "keys", "sizes", coded("ids").alias("c")).select(
         "shard", "before", "keys", "sizes", "c.*").write.option("compression", "zstd").parquet(f"{path}/blocks")
     discard(plain)
     return path

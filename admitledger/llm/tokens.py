@@ -1,96 +1,166 @@
-"""Token ids of many texts through a cache of space-separated pieces.
+"""Token ids of many texts at once, through a table of pieces.
 
-The tokenizers cut a text before a space that follows another character than white space, so a
-text's ids are the ids of its pieces in a row.  Frequent pieces are looked up, others encoded once.
+The tokenizers never let a token cross certain places: before a space that follows another character than white
+space, and between letters and punctuation.  Texts are cut there, and a text's ids are those of its pieces in a row.
+Pieces are found, hashed and looked up with numpy, and only those that the table lacks go to the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Sequence
 
 import numpy as np
 
-_CUT = re.compile(r"(?<=\S) ")
-#: Inside a piece, letters and these marks never share a token.  An apostrophe may, and so may white space.
-_LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"""!"#$%&()*+,\-./:;<=>?@|"""
-_PARTS = re.compile(rf"(?<=[{_LETTER}])(?=[{_MARK}\n])|(?<=[{_MARK}])(?=[{_LETTER}])")
+from admitledger.llm.words import BYTE_VALUES, LOWER, prefix_sums, run_hash
+
+_SPACE = np.zeros(256, bool)
+_SPACE[[*range(9, 14), *range(28, 33)]] = True
+#: Punctuation that never shares a token with a letter.  An apostrophe may, and so may white space.
+_MARK = np.zeros(256, bool)
+_MARK[list(b"""!"#$%&()*+,-./:;<=>?@|""")] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+#: Last bytes of the accented letters from À to ÿ, whose first byte is C3.
+_ACCENTED = np.zeros(256, bool)
+_ACCENTED[[x for x in range(128, 192) if x not in (0x97, 0xB7)]] = True
+#: Last two bytes of white space outside ASCII; other characters may share them, which only makes a piece longer.
+_WIDE_SPACE = np.array([a << 8 | b for a, b in [(0xC2, 0x85), (0xC2, 0xA0), (0x9A, 0x80), (0x80, 0xA8), (0x80, 0xA9), (0x80, 0xAF),
+                                                (0x81, 0x9F), *((0x80, x) for x in range(0x80, 0x8B))]], np.uint16)
+#: Slots of the table; a piece takes the place of another one in its slot.
+SLOTS = 1 << 21
+#: Ids that the table holds before it is begun anew.
+MOST_IDS = 1 << 23
+#: Characters to hand over at once; a piece that is new and frequent is then encoded once.
+BLOCK_CHARS = 500_000
+
 _encoders: dict[tuple[str, int], "PieceEncoder"] = {}
 
 
+def pieces(data: np.ndarray, text_start: np.ndarray) -> np.ndarray:
+    """Where pieces begin in the UTF-8 bytes of texts that each end in a line break."""
+    before, here = data[:-1], data[1:]
+    accented = np.zeros(len(data), bool)  # at the last byte
+    accented[1:] = (before == 0xC3) & _ACCENTED[here]
+    letter = _LETTER[data] | accented
+    begins_letter = _LETTER[here].copy()
+    begins_letter[:-1] |= accented[2:]
+    cut = np.zeros(len(data), bool)
+    cut[1:] = (letter[:-1] & (_MARK[here] | (here == 10))) | (_MARK[before] & begins_letter)
+    spaces = np.flatnonzero((here == 32) & ~_SPACE[before]) + 1
+    wide = spaces[(data[spaces - 1] >= 128) & (spaces > 1)]
+    last_two = data[wide - 2].astype(np.uint16) << 8 | data[wide - 1]
+    cut[spaces] = True
+    cut[wide[np.isin(last_two, _WIDE_SPACE)]] = False
+    cut[text_start[:-1]] = True
+    return np.flatnonzero(cut)
+
+
 class PieceEncoder:
     """Encodes texts with the tokenizers file at ``path``, without special tokens added.
 
-    New pieces are put together from words and marks, of which the new ones are encoded as one text, parted by
-    a special token of the vocabulary.  ``keep`` is the number of pieces, and of parts, to hold between calls.
+    Pieces are told apart by 64-bit hashes.  New ones are encoded as one text, parted by a special token of the
+    vocabulary; a text that may hold a special token itself goes to the tokenizer whole.
     """
 
-    def __init__(self, path: str, keep: int = 200_000, separator: str = "<|endoftext|>"):
+    def __init__(self, path: str, separator: str = "<|endoftext|>"):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
-        self.keep = keep
-        self.cache: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        if self.separator_id is None:
+            raise ValueError(f"{path} has no token {separator}")
         ids = [e.ids for e in self.tokenizer.encode_batch(["A", " a"], add_special_tokens=False)]
         self.plain = ids[0] == ids[1]  # neither case nor spaces matter
-
-    def forget(self) -> None:
-        """Free the caches, when a task has ended and the process may do other work."""
-        self.cache, self.parts = {}, {}
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces, by way of their parts."""
+        self._begin()
+
+    def _begin(self) -> None:
+        self.keys, self.at = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
+        self.sizes = np.zeros(SLOTS, np.int32)
+        self.ids, self.used = np.zeros(1 << 16, self.dtype), 0
+
+    def _encoded(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces in a row, and how many each has."""
+        ids, sizes = [np.empty(0, self.dtype)], [np.empty(0, np.int64)]
+        for at in range(0, len(found), 4096):
+            joined = self.separator.encode().join([*found[at:at + 4096], b""]).decode("utf-8", "replace")
+            made = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(made == self.separator_id)
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+            ids.append(made[made != self.separator_id])
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode new pieces and enter them in the table; returns where the ids of each begin and how many there are."""
+        new, sizes = self._encoded([data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())])
+        if self.used + len(new) > len(self.ids):
+            self.ids = np.concatenate((self.ids[:self.used], np.zeros(self.used + len(new), self.dtype)))
+        self.ids[self.used:self.used + len(new)] = new
+        at = self.used + np.cumsum(sizes) - sizes
+        self.used += len(new)
+        slots = (hashes % SLOTS).astype(np.int64)
+        self.keys[slots], self.at[slots], self.sizes[slots] = hashes, at, sizes
+        return at, sizes
+
+    def encode_all(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's begin (with the end of the last); null is empty."""
+        texts = [text or "" for text in texts]
+        whole = [i for i, text in enumerate(texts) if "<|" in text]
+        if whole:
+            ids = self._mixed(texts, set(whole))
+            return np.concatenate([np.empty(0, self.dtype), *ids]), np.cumsum([0, *map(len, ids)])
+        blobs = [text.encode("utf-8", "replace") for text in texts]
+        data = np.frombuffer(b"\n".join([*blobs, b""]), np.uint8)
+        text_start = np.cumsum([0, *(len(b) + 1 for b in blobs)])
+        if len(data) < 2:
+            return np.empty(0, self.dtype), np.zeros(len(texts) + 1, np.int64)
+        start = pieces(data, text_start)
+        first = np.searchsorted(start, text_start)
+        # the line break after each text belongs to no piece
+        end = np.append(start[1:], len(data))
+        end[first[1:] - 1] = text_start[1:] - 1
+        end = np.maximum(start, end)
+        seen, begin = data, start
         if self.plain:
-            pieces = [p.strip(" ").lower() if p.isascii() else p for p in pieces]
-        if any(self.separator in p for p in pieces):
-            return self._encoded(pieces)
-        split = [_PARTS.split(p) for p in pieces]
-        if len(self.parts) > self.keep:
-            self.parts = {}
-        known = self.parts
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, self._encoded(new)))
-        return [b"".join([known[x] for x in parts]) for parts in split]
-
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        if self.separator_id is None or any(self.separator in p for p in pieces):
-            return [np.array(e.ids, self.dtype).tobytes()
-                    for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        out = []
-        for at in range(0, len(pieces), 4096):
-            joined = self.separator.join([*pieces[at:at + 4096], ""])
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
-            raw, size = ids.tobytes(), self.dtype.itemsize
-            ends = (np.flatnonzero(ids == self.separator_id) * size).tolist()
-            out += [raw[a:b] for a, b in zip([0, *[e + size for e in ends]], ends)]
-        return out
+            seen = LOWER[data]
+            begin = np.minimum(start + (data[start] == 32), end)
+        hashes = run_hash(prefix_sums(BYTE_VALUES[seen]), begin, end)
+        if self.used > MOST_IDS:
+            self._begin()
+        slots = (hashes % SLOTS).astype(np.int64)
+        at, sizes = self.at[slots], self.sizes[slots]
+        missed = np.flatnonzero((self.keys[slots] != hashes) & (begin < end))
+        if len(missed):
+            new, one, of = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            one = missed[one]
+            new_at, new_sizes = self._learn(data, start[one], end[one], new)
+            at[missed], sizes[missed] = new_at[of], new_sizes[of]
+        sizes = np.where(begin < end, sizes, 0)
+        total = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        return self.ids[np.repeat(at - total[:-1], sizes) + np.arange(total[-1])], total[first]
+
+    def _mixed(self, texts: list[str], whole: set[int]) -> list[np.ndarray]:
+        rest = [text for i, text in enumerate(texts) if i not in whole]
+        ids, bounds = self.encode_all(rest)
+        others = iter(np.split(ids, bounds[1:-1])) if rest else iter(())
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype) if i in whole else next(others)
+                for i, text in enumerate(texts)]
+
+    def encode_closed(self, texts: Sequence[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode_all`, with ``end_id`` after each text."""
+        ids, bounds = self.encode_all(texts)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """Ids of each text; null counts as an empty text."""
-        split = [(text or "").split(" ") for text in texts]
-        inner = set().union(*(p[:-1] for p in split))
-        unsafe = {p for p in inner if not p or p[-1].isspace()}
-        if unsafe:
-            split = [p if unsafe.isdisjoint(p[:-1]) else _CUT.split(text) for p, text in zip(split, texts)]
-        known = self.cache
-        wanted = set().union(*(p[1:] for p in split))
-        new = list(wanted.difference(known))
-        ids = self._ids([" " + p for p in new] + [p[0] for p in split])
-        known.update(zip(new, ids))
-        out = [np.frombuffer(first + b"".join(map(known.__getitem__, p[1:])), self.dtype)
-               for first, p in zip(ids[len(new):], split)]
-        if len(known) > self.keep:
-            self.cache = {p: known[p] for p in wanted.difference(new)}
-        return out
+        """Ids of each text."""
+        ids, bounds = self.encode_all(texts)
+        return np.split(ids, bounds[1:-1]) if len(texts) else []
 
 
 def encoder(path: str) -> PieceEncoder:
-    """The process's encoder for a file, so that tasks share one cache."""
+    """The process's encoder for a file, so that tasks share one table."""
     key = (path, os.getpid())
     if key not in _encoders:
         _encoders[key] = PieceEncoder(path)

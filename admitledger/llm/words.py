@@ -17,9 +17,9 @@ BLOCK_CHARS = 200_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Everything between white space is a word.
 BETWEEN_SPACES = np.ones(256, bool)
@@ -49,14 +49,14 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _prefix_sums(values: np.ndarray) -> np.ndarray:
+def prefix_sums(values: np.ndarray) -> np.ndarray:
     up = _power_tables(len(values))[0]
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
     return sums
 
 
-def _run_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def run_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return scramble((sums[end] - sums[start]) * _power_tables(len(sums))[1][start] + (end - start).astype(np.uint64))
 
 
@@ -73,12 +73,12 @@ class Words:
 
     @property
     def hashes(self) -> np.ndarray:
-        return _run_hash(self.sums, self.start, self.end)
+        return run_hash(self.sums, self.start, self.end)
 
     def beginnings(self, n_bytes: int) -> np.ndarray:
         """Hashes of the first ``n_bytes`` bytes of the words that are longer."""
         start = self.start[self.end - self.start > n_bytes]
-        return _run_hash(self.sums, start, start + n_bytes) ^ np.uint64(n_bytes)
+        return run_hash(self.sums, start, start + n_bytes) ^ np.uint64(n_bytes)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -93,18 +93,18 @@ def find_words(texts: Sequence[str | None], kind: np.ndarray, lower: bool = Fals
     blobs = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join([*blobs, b""]), np.uint8)
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     text_start = np.concatenate(([0], np.cumsum([len(b) + 1 for b in blobs], dtype=np.int64)))
     inside = np.concatenate(([False], kind[data]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
-    return Words(data, start, end, np.searchsorted(start, text_start), text_start, _prefix_sums(_BYTE_VALUES[data]))
+    return Words(data, start, end, np.searchsorted(start, text_start), text_start, prefix_sums(BYTE_VALUES[data]))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive hashes; runs may cross from one text to the next."""
     start = np.arange(max(0, len(hashes) - size + 1))
-    return _run_hash(_prefix_sums(hashes), start, start + size)
+    return run_hash(prefix_sums(hashes), start, start + size)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +125,7 @@ def shingles(words: Words, size: int) -> list[np.ndarray]:
     out = [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:])]
     short = np.flatnonzero((words.counts() > 0) & (words.counts() < size))
     if len(short):
-        whole = _run_hash(_prefix_sums(words.hashes), words.bounds[short], words.bounds[short + 1])
+        whole = run_hash(prefix_sums(words.hashes), words.bounds[short], words.bounds[short + 1])
         for i, h in zip(short, whole):
             out[i] = np.array([h], np.uint64)
     return out

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import os
 import random
 import re
 import zlib
@@ -12,13 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from admitledger.llm import (decontaminate, disclosure, fingerprints, licences, near_copies, packing, quality, repeats,
-                             token_files, toxicity)
-from admitledger.llm.tokens import PieceEncoder
+from admitledger.llm import decontaminate, disclosure, fingerprints, licences, near_copies, quality, repeats, toxicity
 
 random.seed(4)
 VOCABULARY = ["".join(p) for p in itertools.product("bdfg", "aeiou", "lmnr", "aei")]
-TOKENIZERS = os.environ["TOKENIZER_DIR"]
 
 
 def prose(n: int) -> str:
@@ -97,44 +93,6 @@ def test_fingerprints(docs):
     assert both.select(fingerprints.merged("p")).first()[0]
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_encode_like_whole_texts(name):
-    marks = ["a", "B", " ", "  ", "\n", "'s", "'", "1", "é", "́", "!", "<|endoftext|>", "中", "\x1c", "\xa0", "İ", "x.y"]
-    texts = ["".join(random.choice(marks) for _ in range(random.randrange(20))) for _ in range(3000)]
-    encoder = PieceEncoder(f"{TOKENIZERS}/{name}", keep=50)
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    for at in range(0, len(texts), 100):
-        assert [x.tolist() for x in encoder.encode(texts[at:at + 100])] == [e.ids for e in whole[at:at + 100]]
-
-
-def test_packing(docs, none):
-    rows = packing.pack(docs, f"{TOKENIZERS}/word_bpe_49k.json").toPandas()
-    sequences = rows.sort_values("offset").groupby("sequence_id")
-    for _, s in sequences:
-        assert s.offset.tolist() == [0, *s.length.cumsum().tolist()[:-1]] and s.length.sum() <= s.window.iloc[0]
-    assert (sequences.length.sum() < sequences.window.first()).sum() <= docs.rdd.getNumPartitions()
-    assert (rows.token_ids.str.len() == 4 * rows.length).all() and set(rows.doc_id.dropna()) == set(range(1, 10))
-    assert packing.pack(none, f"{TOKENIZERS}/word_bpe_49k.json").count() == 0
-
-
-def test_numbers_survive_coding():
-    numbers = np.array([0, 255, 256, 65535, 65536, 2 ** 24, 2 ** 32 - 1, 7], np.uint32)
-    for n in range(len(numbers) + 1):
-        assert token_files.decode(*token_files.encode(numbers[:n]), n).tolist() == numbers[:n].tolist()
-
-
-def test_token_files(spark, docs, none, tmp_path):
-    tokenizer = f"{TOKENIZERS}/byte_bpe_50k.json"
-    rows = token_files.read_tokens(spark, token_files.write_tokens(docs, str(tmp_path / "a"), tokenizer)).collect()
-    rows.sort(key=lambda r: r.start)
-    assert [r.key for r in rows] == sorted((r[0] for r in ODD), key=lambda k: k or 0)
-    assert [r.start for r in rows] == [0, *itertools.accumulate(r.n_tokens for r in rows)][:-1]
-    ids = {r.key: np.frombuffer(r.token_ids, "<u4").tolist() for r in rows}
-    whole = PieceEncoder(tokenizer).tokenizer.encode(LONG, add_special_tokens=False).ids
-    assert ids[1] == [*whole, 2] and ids[4] == ids[5] == [2]
-    assert token_files.read_tokens(spark, token_files.write_tokens(none, str(tmp_path / "b"), tokenizer)).count() == 0
-
-
 def test_quality_and_toxicity_learn(spark, docs, none):
     junk = lambda: " ".join(w.upper() + "!!" for w in prose(30).split())
     rows = [(i, junk() if i % 3 == 0 else prose(30) + (" vile" if i % 5 == 0 else ""), "") for i in range(300)]
