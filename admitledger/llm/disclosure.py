@@ -17,14 +17,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitledger.llm.tables import read
+from admitledger.llm.tables import free_name, read
 from admitledger.session import materialize
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-WORD = r"\p{L}{4,}+"
+WORD = r"\p{L}{2,}+"
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -38,6 +38,27 @@ PRIOR_DOCS = 0.25
 DISCLOSURE = 0.9
 
 SPANS = "array<struct<start:bigint,stop:bigint,value:string>>"
+#: Items of a list that is built up one by one before they are set aside, so that adding one copies few others.
+FEW = 128
+#: Code points in each piece of a text that is cut up, so that reaching a place does not mean walking there.
+PIECE = 4_096
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_pieces(text: Column) -> Column:
+    last = F.floor(F.length(text) / PIECE).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(text, i * PIECE + 1, F.lit(PIECE)))
+
+
+def between(pieces: Column, start: Column, stop: Column) -> Column:
+    """The text of :func:`in_pieces` from code point ``start`` to ``stop``."""
+    first = F.floor(start / PIECE).cast("int")
+    around = F.slice(pieces, first + 1, F.floor(stop / PIECE).cast("int") - first + 1)
+    return F.substring(F.array_join(around, ""), (start - first * PIECE + 1).cast("int"), (stop - start).cast("int"))
 
 
 def matches(text: Column, pattern: str | Column) -> Column:
@@ -50,12 +71,14 @@ def matches(text: Column, pattern: str | Column) -> Column:
         start = done["at"] + F.length(x["gap"])
         stop = start + F.coalesce(F.length(x["match"]), F.lit(0))
         span = F.struct(start.cast("long").alias("start"), stop.cast("long").alias("stop"), x["match"].alias("value"))
-        spans = F.when(x["match"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span)))
-        return F.struct(stop.cast("long").alias("at"), spans.alias("spans"))
+        full = F.size(done["few"]) >= FEW
+        few = F.when(x["match"].isNull(), done["few"]).when(full, F.array(span)).otherwise(F.concat(done["few"], F.array(span)))
+        many = F.when(full & x["match"].isNotNull(), F.concat(done["many"], F.array(done["few"]))).otherwise(done["many"])
+        return F.struct(stop.cast("long").alias("at"), few.alias("few"), many.alias("many"))
 
-    return F.aggregate(F.arrays_zip(gaps.alias("gap"), found.alias("match")),
-                       F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans")),
-                       add, lambda done: done["spans"])
+    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("few"), F.array().cast(f"array<{SPANS}>").alias("many"))
+    return F.aggregate(F.arrays_zip(gaps.alias("gap"), found.alias("match")), none, add,
+                       lambda done: F.flatten(F.concat(done["many"], F.array(done["few"]))))
 
 
 def _digits(value: Column) -> Column:
@@ -90,14 +113,18 @@ def company(rows: DataFrame) -> DataFrame:
 
     What stands inside another item is part of that item and no word.
     """
-    item = rows.where(F.size("spans") > 0).select("row", blanked(F.col("text"), F.col("spans")).alias("text"), F.explode("spans").alias("s"))
-    before = F.greatest(F.col("s.start") - NEAR_CHARS, F.lit(0)).cast("int")
-    sides = item.select("row", F.lower("s.value").alias("entity"), F.explode(F.array(
-        F.struct(F.substring("text", before + 1, F.col("s.start").cast("int") - before).alias("near"),
-                 (before > 0).alias("cut_left"), F.lit(False).alias("cut_right")),
-        F.struct(F.substring("text", F.col("s.stop").cast("int") + 1, F.lit(NEAR_CHARS)).alias("near"),
-                 F.lit(False).alias("cut_left"), (F.length("text") > F.col("s.stop") + NEAR_CHARS).alias("cut_right"))
-    )).alias("side")).select("row", "entity", "side.*")
+    size = F.length("text").cast("long")
+
+    def around(text: Column) -> Column:
+        def sides(s: Column) -> Column:
+            left, right = F.greatest(s["start"] - NEAR_CHARS, F.lit(0).cast("long")), F.least(s["stop"] + NEAR_CHARS, size)
+            return F.array(*[F.struct(F.lower(s["value"]).alias("entity"), between(text, start, stop).alias("near"),
+                                      cut_left.alias("cut_left"), cut_right.alias("cut_right")) for start, stop, cut_left, cut_right in (
+                (left, s["start"], left > 0, F.lit(False)), (s["stop"], right, F.lit(False), right < size))])
+        return F.flatten(F.transform("spans", sides))
+
+    # only what stands near an item leaves the row, never the text itself
+    sides = rows.where(F.size("spans") > 0).select("row", F.inline(given(in_pieces(blanked(F.col("text"), F.col("spans"))), around)))
     words = sides.select("row", "entity", "cut_left", "cut_right", F.length("near").alias("n"),
                          F.xxhash64("near").alias("around"), F.explode(matches(F.col("near"), WORD)).alias("w"))
     whole = ~(F.col("cut_left") & (F.col("w.start") == 0)) & ~(F.col("cut_right") & (F.col("w.stop") == F.col("n")))
@@ -146,15 +173,16 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     whole = F.coalesce(F.col(text), F.lit(""))
     # terms follow from the text alone; the key parts copies of a text among tasks
     same = F.concat(F.md5(whole), F.coalesce(F.col(key).cast("string"), F.lit("")))
-    given = docs.select(same.alias("_same"), whole.alias("text"), personal_data(whole).alias("spans"))
-    near = materialize(company(given.withColumn("row", F.monotonically_increasing_id())), "disclosure")
-    telling = materialize(disclosing_terms(given, near, prior, threshold).select("term").distinct(), "disclosure")
-    words = given.select("_same", F.explode(words_outside(F.col("text"), F.col("spans"))).alias("word"))
-    terms = words.join(telling, F.lower("word") == F.col("term"), "left_semi").groupBy("_same").agg(
-        F.array_sort(F.collect_set("word")).alias("_words"))
-    found = docs.withColumn("_same", same).withColumn("_text", whole).withColumn(into, personal_data(F.col("_text"))).join(terms, "_same", "left")
-    return found.withColumn(into, F.when(F.col("_words").isNull(), F.col(into)).otherwise(F.concat(
-        into, occurrences(blanked(F.col("_text"), F.col(into)), F.col("_words"))))).drop("_same", "_text", "_words")
+    own, source, listed = (free_name(docs, n) for n in ("same_text", "whole_text", "telling_words"))
+    rows = docs.select(same.alias("same"), whole.alias("text"), personal_data(whole).alias("spans"))
+    near = materialize(company(rows.withColumn("row", F.monotonically_increasing_id())), "disclosure")
+    telling = materialize(disclosing_terms(rows, near, prior, threshold).select("term").distinct(), "disclosure")
+    words = rows.select("same", F.explode(words_outside(F.col("text"), F.col("spans"))).alias("word"))
+    terms = words.join(telling, F.lower("word") == F.col("term"), "left_semi").groupBy(F.col("same").alias(own)).agg(
+        F.array_sort(F.collect_set("word")).alias(listed))
+    found = docs.withColumns({own: same, source: whole}).withColumn(into, personal_data(F.col(source))).join(terms, own, "left")
+    return found.withColumn(into, F.when(F.col(listed).isNull(), F.col(into)).otherwise(F.concat(
+        into, occurrences(blanked(F.col(source), F.col(into)), F.col(listed))))).drop(own, source, listed)
 
 
 def occurrences(text: Column, words: Column) -> Column:
@@ -183,20 +211,22 @@ def _replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Co
     """The text with each union of overlapping spans replaced by what ``by`` makes of it."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
 
-    def union(start: Column, stop: Column, kind: Column, parts: Column) -> Column:
-        return F.named_struct(F.lit("start"), start, F.lit("stop"), stop, F.lit("kind"), kind, F.lit("parts"), parts)
+    def union(start: Column, stop: Column, kind: Column, parts: Column, whole: Column) -> Column:
+        return F.named_struct(F.lit("start"), start, F.lit("stop"), stop, F.lit("kind"), kind, F.lit("parts"), parts, F.lit("whole"), whole)
 
-    def add(last: Column, s: Column) -> Column:
-        gap = F.substring(text, (last["stop"] + 1).cast("int"), (s["start"] - last["stop"]).cast("int"))
+    def add(pieces: Column, last: Column, s: Column) -> Column:
+        gap = between(pieces, last["stop"], s["start"])
+        full, following = F.size(last["parts"]) >= FEW, F.array(by(last), gap)
         return F.when(s["start"] >= last["stop"], union(
-            s["start"], s["stop"], s["kind"], F.concat(last["parts"], F.array(by(last), gap)))).otherwise(union(
-                last["start"], F.greatest(last["stop"], s["stop"]), F.least(last["kind"], s["kind"]), last["parts"]))
+            s["start"], s["stop"], s["kind"], F.when(full, following).otherwise(F.concat(last["parts"], following)),
+            F.when(full, F.concat(last["whole"], F.array(F.array_join(last["parts"], "")))).otherwise(last["whole"]))).otherwise(union(
+                last["start"], F.greatest(last["stop"], s["stop"]), F.least(last["kind"], s["kind"]), last["parts"], last["whole"]))
 
     # the union before the first span is empty and of no kind
     none = F.lit(0).cast("long")
-    first = union(none, none, F.lit(None).cast("int"), F.array().cast("array<string>"))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, first, add, lambda last: F.concat(
-        F.array_join(last["parts"], ""), by(last), F.substring(text, (last["stop"] + 1).cast("int"), F.length(text))))).otherwise(text)
+    first = union(none, none, F.lit(None).cast("int"), *[F.array().cast("array<string>")] * 2)
+    return F.when(F.size(spans) > 0, given(in_pieces(text), lambda pieces: F.aggregate(ordered, first, lambda last, s: add(pieces, last, s), lambda last: F.concat(
+        F.array_join(last["whole"], ""), F.array_join(last["parts"], ""), by(last), F.substring(text, (last["stop"] + 1).cast("int"), F.length(text)))))).otherwise(text)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from admitledger.llm import decontaminate, disclosure, fingerprints, licences, near_copies, quality, repeats, toxicity
@@ -135,6 +136,17 @@ def test_personal_data(spark, docs, none):
     assert disclosure.find_personal_data(none).count() == 0
 
 
+def test_many_items_and_clashing_columns(spark):
+    # addresses made up for the test
+    count = 5_000
+    text = " ".join(f"jo{i}@x.example Bo" for i in range(count))
+    row = spark.createDataFrame([(1, text, "a", "b", "c")], "doc_id long, text string, _same string, _text string, _words string")
+    found = disclosure.find_personal_data(row)
+    r = found.select("*", disclosure.masked(F.col("text"), F.expr("filter(personal, s -> s.kind = 0)")).alias("masked")).first()
+    assert [text[s.start:s.stop] for s in r.personal if s.kind == 0] == [f"jo{i}@x.example" for i in range(count)]
+    assert r.masked == " ".join(["<email> Bo"] * count) and (r._same, r._text, r._words) == ("a", "b", "c")
+
+
 def test_overlapping_items_are_masked_whole(spark):
     # numbers and addresses made up for the test
     rows = [(1, "Pay 10.0.0.91 4111 1111 1111 1111 now", "")]
@@ -187,8 +199,34 @@ def test_licence_bound_is_set_on_sentences_with_the_same_words(spark):
     assert licences.bound([(0.9, True)], [0.2]) == licences.bound([], []) == 0.5
     assert not {*licences.ORDINARY} & {*licences.ORDINARY_ASIDE} and not {*licences.PHRASES} & {*licences.PHRASES_ASIDE}
     plain = spark.createDataFrame([(prose(30),) for _ in range(100)], "paragraph_text string")
-    model, least = licences.train(plain)
-    rows = spark.createDataFrame([(x,) for x in licences.ORDINARY_ASIDE], "text string")
-    scored = model.transform(rows.withColumn("grams", licences.grams(licences.words(F.col("text"))))).select("text", "probability").collect()
-    taken = {r.text: round(max(r.probability[:-1]), 2) for r in scored if max(r.probability[:-1]) >= least}
-    assert len(taken) <= 0.1 * len(scored), (least, taken)
+    model, least, _ = licences.train(plain)
+    alike = notice_chances(spark, model, licences.ORDINARY_ASIDE)
+    assert sum(p >= least for p in alike.values()) <= 0.1 * len(alike), (least, alike)
+
+
+def notice_chances(spark, model, texts) -> dict[str, float]:
+    rows = spark.createDataFrame([(x,) for x in texts], "text string").coalesce(4)
+    return {r[0]: r[1] for r in model.transform(rows.withColumn("grams", licences.grams(licences.words(F.col("text"))))).select(
+        "text", 1 - F.element_at(vector_to_array("probability"), -1)).collect()}
+
+
+def test_lines_of_licence_texts_that_were_not_learnt_from(spark):
+    plain = spark.createDataFrame([(prose(30),) for _ in range(1500)], "paragraph_text string")
+    model, least, needed = licences.train(plain)
+    aside = {x for family in licences.FAMILIES for n, x in enumerate(licences.lines_of(family)) if n % 5 == 3}
+    found = notice_chances(spark, model, aside)
+    assert sum(p >= least for p in found.values()) >= 0.9 * len(aside), (least, found)
+    # a text without any of the needed words is never a notice
+    random.seed(8)
+    known = sorted({w for x in aside for w in re.findall(r"\w+", x.lower())} - set(needed))
+    assert max(notice_chances(spark, model, {" ".join(random.choices(known, k=n)) for n in range(1, 40) for _ in range(20)}).values()) < least
+
+
+def test_licence_texts_are_recognised(spark):
+    lines = {"THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR": "mit", "ISC License": "isc",
+             "Unless required by applicable law or agreed to in writing, software": "apache",
+             "Made available under the Eclipse Public License v2.0": "epl", "Dedicated under CC0 1.0 Universal": "cc0"}
+    rows = [(1, "\n".join(lines), "clash")] + [(i, prose(30), "x") for i in range(2, 1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, best string")
+    found = licences.find_licences(docs).orderBy("paragraph").collect()
+    assert [(r.paragraph_text, r.family, r.confirmed, r.best) for r in found] == [(k, v, True, "clash") for k, v in lines.items()]
