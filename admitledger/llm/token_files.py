@@ -106,9 +106,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
         return pd.DataFrame([encode(shared.value[np.frombuffer(x, "<u4")]) for x in ids], columns=["control", "data"])
 
     # files are numbered by range, so their names are in the order of the documents
-    in_order = plain.repartitionByRange("shard", "before").sortWithinPartitions("shard", "before")
-    in_order.select("shard", "before", "keys", "sizes", coded("ids").alias("c")).select(
-        "shard", "before", "keys", "sizes", "c.*").write.option("compression", "zstd").parquet(f"{path}/blocks")
+    written = plain.select("shard", "before", "keys", "sizes", coded("ids").alias("c")).select("shard", "before", "keys", "sizes", "c.*")
+    written.repartitionByRange("shard", "before").sortWithinPartitions("shard", "before").write.option(
+        "compression", "zstd").parquet(f"{path}/blocks")
     discard(plain)
     return path
 
