@@ -225,12 +225,13 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     new = {"paragraph", "paragraph_text", "family", "probability", "overlap", "confirmed"}
     given = docs.select(*[f"`{c}`" for c in docs.columns if c.lower() not in new | {text.lower()}])
-    lines = docs.select(F.struct(*[f"`{c}`" for c in given.columns]).alias("given") if given.columns else F.lit(None).alias("given"),
+    lines = docs.select(F.struct(*[f"`{c}`" for c in given.columns]).alias("given") if given.columns else F.lit(0).alias("given"),
                         F.posexplode(F.split(text, "\n")).alias("paragraph", "paragraph_text"))
     model, least, needed = train(ordinary_lines(lines))
     names = list(FAMILIES)
-    found = lines.withColumn("words", words(F.col("paragraph_text"))).where(
-        F.arrays_overlap("words", F.array(*map(F.lit, needed))) | names_one_of(F.col("paragraph_text"), CUES)).where(F.size("words") > 0)
+    # few lines are left here; writing them down keeps their words from being sought again for every run of words
+    found = materialize(lines.withColumn("words", words(F.col("paragraph_text"))).where(
+        F.arrays_overlap("words", F.array(*map(F.lit, needed))) | (names_one_of(F.col("paragraph_text"), CUES) & (F.size("words") > 0))), "licences")
     scored = model.transform(found.withColumn("grams", grams(F.col("words"))))
     chances = vector_to_array("probability")
     surest = F.array_max(F.arrays_zip(F.slice(chances, 1, len(names)).alias("p"), F.array(*map(F.lit, names)).alias("family")))

@@ -28,11 +28,11 @@ _ACCENTED[[x for x in range(128, 192) if x not in (0x97, 0xB7)]] = True
 _WIDE_SPACE = np.array([a << 8 | b for a, b in [(0xC2, 0x85), (0xC2, 0xA0), (0x9A, 0x80), (0x80, 0xA8), (0x80, 0xA9), (0x80, 0xAF),
                                                 (0x81, 0x9F), *((0x80, x) for x in range(0x80, 0x8B))]], np.uint16)
 #: Slots of the table; a piece takes the place of another one in its slot.
-SLOTS = 1 << 21
+SLOTS = 1 << 20
 #: Ids that the table holds before it is begun anew.
-MOST_IDS = 1 << 23
+MOST_IDS = 1 << 22
 #: Characters to hand over at once; a piece that is new and frequent is then encoded once.
-BLOCK_CHARS = 500_000
+BLOCK_CHARS = 250_000
 
 _encoders: dict[tuple[str, int], "PieceEncoder"] = {}
 
