@@ -48,19 +48,24 @@ def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
+def _plain(ids: bytes, sizes: np.ndarray) -> np.ndarray:
+    """Ids as the encoder wrote them, in two bytes each for small vocabularies, else in four."""
+    return np.frombuffer(ids, "<u2" if len(ids) == 2 * int(np.sum(sizes)) else "<u4")
+
+
 def _token_counts(blocks: DataFrame) -> DataFrame:
     """(token, n) over blocks of ids."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1, np.int64)
         for frame in frames:
-            for data in frame.ids:
-                n = np.bincount(np.frombuffer(data, "<u4"), minlength=len(total))
+            for ids, sizes in zip(frame.ids, frame.sizes):
+                n = np.bincount(_plain(ids, sizes), minlength=len(total))
                 n[:len(total)] += total
                 total = n
         used = np.flatnonzero(total)
         yield pd.DataFrame({"token": used, "n": total[used]})
 
-    return blocks.select("ids").mapInPandas(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return blocks.select("ids", "sizes").mapInPandas(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -87,7 +92,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
                 sizes = np.diff(bounds)
                 keys = [None if pd.isna(k) else int(k) for k in frame.key.iloc[part]]
                 yield pd.DataFrame({"before": [before], "keys": [keys], "sizes": [sizes],
-                                    "ids": [ids.astype("<u4").tobytes()]})
+                                    "ids": [ids.tobytes()]})
                 before += len(ids)
 
     ordered = docs.repartitionByRange("key", "spread").sortWithinPartitions("key", "spread").select("key", "text")
@@ -102,12 +107,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     shared = spark.sparkContext.broadcast(rank_of)
 
     @F.pandas_udf("control binary, data binary")
-    def coded(ids: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([encode(shared.value[np.frombuffer(x, "<u4")]) for x in ids], columns=["control", "data"])
+    def coded(ids: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([encode(shared.value[_plain(x, n)]) for x, n in zip(ids, sizes)], columns=["control", "data"])
 
     # files are numbered by range, so their names are in the order of the documents
     in_order = plain.repartitionByRange("shard", "before").sortWithinPartitions("shard", "before")
-    in_order.select("shard", "before", "keys", "sizes", coded("ids").alias("c")).select(
+    in_order.select("shard", "before", "keys", "sizes", coded("ids", "sizes").alias("c")).select(
         "shard", "before", "keys", "sizes", "c.*").write.option("compression", "zstd").parquet(f"{path}/blocks")
     discard(plain)
     return path
