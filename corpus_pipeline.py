@@ -1,7 +1,11 @@
 """Cleaning and packing of a document corpus, stage by stage.
 
 Each stage is a function of the session, the documents that the stage before kept, and the folder of the
-corpus tables.  All but the last return documents with the columns they came with.
+corpus tables.  All but the last return documents with the columns they came with, whatever their names.
+
+Null and empty texts are documents without words.  They are scored like any other, they are copies of each
+other, hold neither test items nor personal data, and are packed as an end mark alone.  Repeated rows are
+copies; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,14 +20,14 @@ from admitledger.llm.disclosure import find_personal_data, masked
 from admitledger.llm.near_copies import near_copies
 from admitledger.llm.packing import pack
 from admitledger.llm.quality import score_quality
-from admitledger.llm.tables import read
+from admitledger.llm.tables import free_name, read
 from admitledger.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learnt from all labels, takes for good ones."""
-    scored = score_quality(docs, read(spark, sf_dir, "labels"), into="_quality")
-    return scored.where("_quality >= 0.5").drop("_quality")
+    score = free_name(docs, "quality_score")
+    return score_quality(docs, read(spark, sf_dir, "labels"), into=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +39,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the benchmark."""
-    found = find_contamination(docs, read(spark, sf_dir, "benchmark"), into="_contamination")
-    return found.where(~is_contaminated(F.col("_contamination"))).drop("_contamination")
+    passages = free_name(docs, "contamination")
+    found = find_contamination(docs, read(spark, sf_dir, "benchmark"), into=passages)
+    return found.where(~is_contaminated(F.col(passages))).drop(passages)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and the words that give it away masked, and lengths to match."""
-    found = find_personal_data(docs, into="_personal")
-    return found.withColumn("text", masked(F.col("text"), F.col("_personal"))).withColumn(
+    spans = free_name(docs, "personal")
+    found = find_personal_data(docs, into=spans)
+    return found.withColumn("text", masked(F.col("text"), F.col(spans))).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
