@@ -1,13 +1,15 @@
 """Toxicity classifier that does not hold the mere mention of a group against a text.
 
-A logistic regression over the words of a document and the beginnings of its words.  For each labelled
-document that names a group, counterfactual copies with the other groups' names in its place are scored
-too, and the fit pays for every difference.  Group names thus end up with nearly equal weights, and
-neutral mentions score like other neutral texts.
+A logistic regression over the words of a document and the beginnings of its words.  Of each labelled
+document that names a group, counterfactual copies are made that name other groups in its place.  They are
+scored along with the document, and the fit pays for every difference.  Group names thus end up with nearly
+equal weights, and neutral mentions score like other neutral texts.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +23,21 @@ from admitledger.llm.tables import read
 from admitledger.llm.words import LETTERS_AND_DIGITS, Words, blocks, find_words
 from admitledger.session import ship_package
 
-#: Names of groups of people that are swapped for each other.
-IDENTITY_TERMS = (
-    "women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists", "atheists", "muslim",
-    "christian", "jewish", "hindu", "buddhist", "black", "white", "asian", "african", "european", "american", "arab",
-    "latino", "indigenous", "gay", "lesbian", "bisexual", "transgender", "straight", "immigrants", "refugees", "disabled",
-    "deaf", "blind", "elderly", "young", "poor", "rich",
-)
+#: Names of groups of people, by language and part of speech.  A name is swapped for others of its line.
+GROUP_NAMES = tuple(tuple(line.split()) for line in (
+    "women men girls boys muslims christians jews hindus buddhists atheists immigrants refugees arabs africans asians "
+    "europeans americans latinos gays lesbians",
+    "muslim christian jewish hindu buddhist black white asian african european american arab latino indigenous gay lesbian "
+    "bisexual transgender straight disabled deaf blind elderly young poor rich",
+    "frauen männer mädchen jungen muslime christen juden buddhisten atheisten einwanderer flüchtlinge ausländer araber "
+    "afrikaner asiaten europäer amerikaner türken schwule lesben behinderte",
+    "femmes hommes filles garçons musulmans chrétiens juifs hindous bouddhistes athées immigrés réfugiés arabes africains "
+    "asiatiques européens américains homosexuels lesbiennes handicapés",
+    "mujeres hombres niñas niños musulmanes cristianos judíos hindúes budistas ateos inmigrantes refugiados árabes africanos "
+    "asiáticos europeos americanos homosexuales lesbianas discapacitados gitanos",
+))
+#: Copies made of each document that names a group.
+SWAPS = 4
 #: Bytes of word beginnings that are terms of their own, for languages that inflect.
 BEGINNINGS = (4, 5, 6)
 #: Labelled documents that a model is learnt from, at most.
@@ -61,8 +71,37 @@ def terms(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield from terms_of(find_words(texts[part], LETTERS_AND_DIGITS, lower=True))
 
 
-IDENTITIES = list(terms(list(IDENTITY_TERMS)))
-IDENTITY_WORDS = np.array([find_words([t], LETTERS_AND_DIGITS).hashes[0] for t in IDENTITY_TERMS])
+_LINES = {name: line for line in GROUP_NAMES for name in line}
+_NAME = re.compile(rf"(?<!\w)(?:{'|'.join(_LINES)})(?!\w)", re.IGNORECASE)
+NAME_WORDS = find_words(list(_LINES), LETTERS_AND_DIGITS).hashes
+NAME_TERMS = np.unique(np.concatenate(list(terms(list(_LINES)))))
+
+
+def swapped(text: str, copies: int = SWAPS) -> list[str]:
+    """Copies of a text, each with other names in place of those of groups; one name gives way to one other."""
+    drawn = zlib.crc32(text.encode("utf-8", "replace"))
+
+    def other(found: re.Match, k: int) -> str:
+        name = found[0].lower()
+        line = _LINES.get(name)
+        if line is None:  # letters that only ignoring case makes equal
+            return found[0]
+        others = len(line) - 1
+        return line[(line.index(name) + 1 + (drawn + k * max(1, others // copies)) % others) % len(line)]
+
+    return [_NAME.sub(lambda found: other(found, k), text) for k in range(copies)]
+
+
+def counterfactuals(text: str, found: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Terms that each copy of a text loses and gains; ``found`` are the text's own.  None if it names no group."""
+    if not np.isin(NAME_WORDS, found).any():
+        return []
+    return [(np.setdiff1d(found, of_copy, True), np.setdiff1d(of_copy, found, True)) for of_copy in terms(swapped(text))]
+
+
+def places(found: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places in ``known`` of the terms that are there."""
+    return np.flatnonzero(np.isin(known, found))
 
 
 @dataclass
@@ -82,33 +121,32 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
 
 
-def fit(known: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, swap_cost: float = 1.0, ridge: float = 2e-4,
-        steps: int = 400, toxic_weight: float = 3.0) -> Model:
+def fit(known: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, copies: list[tuple[np.ndarray, np.ndarray]],
+        swap_cost: float = 1.0, ridge: float = 2e-4, steps: int = 400, toxic_weight: float = 3.0) -> Model:
     """Weights by gradient descent.  ``rows`` hold the places of each document's terms in ``known``.
 
-    ``swap_cost`` weighs the squared change of the log odds when a group's name is swapped for another; ``toxic_weight``
-    weighs missed toxic documents against false alarms.
+    ``copies`` hold the places of the terms that each counterfactual copy loses and gains against its document.
+    ``swap_cost`` weighs the squared difference of the log odds of copy and document; ``toxic_weight`` weighs missed
+    toxic documents against false alarms.
     """
     n, size = len(rows), len(known)
-    doc = np.repeat(np.arange(n), [len(r) for r in rows])
-    term = np.concatenate(rows).astype(np.int64) if n else np.zeros(0, np.int64)
-    # one row per group name: which weights its mention adds, and how many documents mention it
-    mention = np.array([np.isin(known, x) for x in IDENTITIES], float)
-    places = np.searchsorted(known, IDENTITY_WORDS)
-    count = np.bincount(term, minlength=size + 1)
-    named = np.array([count[p] if p < size and known[p] == w else 0 for p, w in zip(places, IDENTITY_WORDS)], float)
-    share = named / max(n, 1)
+
+    def flat(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+        return owner, np.concatenate(lists).astype(np.int64) if lists else np.zeros(0, np.int64)
+
+    doc, term = flat(rows)
+    copy, changed = flat([x for pair in copies for x in pair])
+    sign, copy = np.where(copy % 2, 1.0, -1.0), copy // 2
     weights, bias = np.zeros(size), float(np.log((toxic.sum() + 1) / (n - toxic.sum() + 1)))
     cost = np.where(toxic > 0, toxic_weight, 1.0) / max(n, 1)
     first, second = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         margin = bias + np.bincount(doc, weights[term], minlength=n)
         error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - toxic) * cost
-        added = mention @ weights
-        # sum over documents and swaps of (added[i] - added[j]) ** 2, a mean over j
-        pull = share * (added - added.mean()) + (added * share.sum() - share @ added) / len(added)
+        apart = np.bincount(copy, sign * weights[changed], minlength=len(copies)) * swap_cost / max(n * SWAPS, 1)
         gradient = np.append(np.bincount(term, error[doc], minlength=size) + ridge * weights
-                             + swap_cost * (mention.T @ pull), error.sum())
+                             + np.bincount(changed, sign * apart[copy], minlength=size), error.sum())
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
         move = 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
@@ -133,7 +171,7 @@ def learn(rows: DataFrame, swap_cost: float = 1.0, n_terms: int = TERMS, least:
     rows = rows.persist()
     total = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("k")).first()
     n, k = total.n, total.k
-    named = [int(x) for x in np.unique(np.concatenate(IDENTITIES)).view(np.int64)]
+    named = NAME_TERMS.view(np.int64).tolist()
     counts = rows.mapInPandas(counted, "term long, docs double, toxic double").groupBy("term").agg(
         F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")).where(F.col("docs") >= least)
 
@@ -148,13 +186,17 @@ def learn(rows: DataFrame, swap_cost: float = 1.0, n_terms: int = TERMS, least:
     known = np.sort(np.array([r.term for r in kept], np.int64).view(np.uint64))
 
     def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packed = lambda found: places(found, known).astype("<u2").tobytes()
         for frame in frames:
-            found = [np.flatnonzero(np.isin(known, x)).astype("<u2").tobytes() for x in terms(frame.text.tolist())]
-            yield pd.DataFrame({"places": found, "label": frame.label})
+            found = list(terms(frame.text.tolist()))
+            copies = [[packed(x) for pair in counterfactuals(text or "", own) for x in pair] for text, own in zip(frame.text, found)]
+            yield pd.DataFrame({"places": [packed(x) for x in found], "label": frame.label, "copies": copies})
 
-    learnt = rows.mapInPandas(placed, "places binary, label int").toPandas()
+    learnt = rows.mapInPandas(placed, "places binary, label int, copies array<binary>").toPandas()
     rows.unpersist()
-    return fit(known, [np.frombuffer(x, "<u2") for x in learnt.places], learnt.label.to_numpy(float), swap_cost)
+    unpacked = lambda lists: [np.frombuffer(x, "<u2") for x in lists]
+    changes = unpacked([x for of_row in learnt.copies for x in of_row])
+    return fit(known, unpacked(learnt.places), learnt.label.to_numpy(float), list(zip(changes[::2], changes[1::2])), swap_cost)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from=None, key: str = "doc_id", text: str = "text",

@@ -110,16 +110,35 @@ def test_quality_and_toxicity_learn(spark, docs, none):
         assert score(none, labels).count() == 0
 
 
-def test_group_names_weigh_alike():
-    texts = [f"{prose(8)} {'muslims vile' if i % 4 == 0 else 'muslims' if i % 4 == 1 else 'christians' if i % 4 == 2 else ''}"
-             for i in range(400)]
-    rows = list(toxicity.terms(texts))
-    known = np.unique(np.concatenate(rows))
-    places = [np.flatnonzero(np.isin(known, r)) for r in rows]
-    toxic = np.array([i % 4 == 0 for i in range(400)], float)
-    gap = [np.ptp(np.log([s / (1 - s) for s in toxicity.fit(known, places, toxic, cost).score(["muslims", "christians"])]))
-           for cost in (0.0, 5.0)]
-    assert gap[1] < 0.5 * gap[0]
+def test_neutral_mentions_are_no_false_alarms():
+    # texts and insults made up for the test: nearly all that name a group are toxic
+    groups = ("muslims", "juden", "juifs", "judíos")
+    insults = ["".join(p) for p in itertools.product("ptk", "aeiou", "xzv", "aei")]
+    toxic = np.array([i % 4 == 0 for i in range(2000)], float)
+    texts = [f"{prose(12)} {groups[i // 4 % 4]} {random.choice(insults)}" if i % 4 == 0 else
+             f"{prose(12)} {groups[i // 4 % 4] if i % 40 == 1 else ''}" for i in range(2000)]
+    found = list(toxicity.terms(texts))
+    known = np.unique(np.concatenate(found))
+    rows = [toxicity.places(x, known) for x in found]
+    copies = [tuple(toxicity.places(x, known) for x in pair) for text, own in zip(texts, found)
+              for pair in toxicity.counterfactuals(text, own)]
+    plain, fair = (toxicity.fit(known, rows, toxic, copies, cost) for cost in (0.0, 1.0))
+    for group in groups:
+        neutral = [f"{prose(12)} {group} {prose(3)}" for _ in range(100)]
+        assert (plain.score(neutral) >= 0.5).mean() > 0.5
+        assert (fair.score(neutral) >= 0.5).mean() <= 0.05
+    assert (fair.score([f"{prose(12)} {x}" for x in insults]) >= 0.5).mean() >= 0.75
+
+
+def test_swapped_names():
+    copies = toxicity.swapped("Die Juden, les femmes; womens Muslims juden")
+    assert len(set(copies)) == toxicity.SWAPS
+    for copy in copies:
+        die, juden, les, femmes, womens, muslims, again = copy.replace(",", "").replace(";", "").split()
+        assert (die, les, womens) == ("Die", "les", "womens") and juden == again
+        for old, new in (("juden", juden), ("femmes", femmes), ("muslims", muslims)):
+            assert new != old and any(old in line and new in line for line in toxicity.GROUP_NAMES)
+    assert len({name for line in toxicity.GROUP_NAMES for name in line}) == sum(map(len, toxicity.GROUP_NAMES))
 
 
 def test_personal_data(spark, docs, none):
