@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from admitledger.functions.programmes import agent_source, resolve_agent_code, resolve_agent_name
 from admitledger.functions.text import is_blank, strip_ws
+from admitledger.operators.conform import rename_keep_target
 from admitledger.operators.fees import fee_components, fee_metrics, scholarship
 from admitledger.operators.fees import commissionable_floored, commissionable_signed
 from admitledger.operators.relational import (
@@ -37,7 +38,13 @@ from admitledger.plans.reports import (
     build_net_fee_report,
     net_report_summary_columns,
 )
-from admitledger.rules import DEFAULT_RULES, MONEY_COLUMNS, ReportRules
+from admitledger.rules import (
+    DEFAULT_RULES,
+    MODULAR_HEADER_MAP,
+    MODULAR_UPLOAD_HEADER_MAP,
+    MONEY_COLUMNS,
+    ReportRules,
+)
 from admitledger.session import run_folder
 from admitledger.sources.extracts import read_extracts, read_table
 
@@ -179,6 +186,16 @@ def enrolment_report_modular_job(spark: SparkSession, data_dir: str) -> DataFram
     return build_enrolment_report_modular(apps, agents, fees)
 
 
+def enrolment_report_modular_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modular report under final headers, with the extract's columns for domicile, level and programme as they are."""
+    return rename_keep_target(enrolment_report_modular_job(spark, data_dir), MODULAR_HEADER_MAP)
+
+
+def enrolment_report_modular_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modular report under final headers throughout; each column stands once."""
+    return rename_keep_target(enrolment_report_modular_job(spark, data_dir), MODULAR_UPLOAD_HEADER_MAP)
+
+
 @dataclass
 class NetReportRun:
     path: str

@@ -118,6 +118,42 @@ OLDER_HEADER_MAP = (
     ("ests_desc", "ESTS_DESC"),
 )
 
+# Final headers of the modular layout.  An existing target is kept over its source.  The extract's own columns
+# for domicile, level and programme are renamed only by the second map, which the report on uploads uses.
+MODULAR_HEADER_MAP = (
+    ("Agent_Code", "AGENT_CODE"),
+    ("Agent_Source", "AGENT_SOURCE"),
+    ("Agent_Name", "AGENT_NAME"),
+    ("Student_ID", "APPLICANT_NO"),
+    ("entry_term", "ENTRY_TERM"),
+    ("residence_description", "RESIDENCY_DESCRIPTION"),
+    ("faculty_name", "FACULTY"),
+    ("oncampus", "MODE"),
+    ("latest_decision", "DECISION"),
+    ("apdc_desc2", "DECISION_DESCRIPTION"),
+    ("application_date", "APPLICATION_DATE"),
+    ("Application_Year", "APPLICATION_YEAR"),
+    ("PresessionalCourse", "PRES_SESSIONAL_COURSE"),
+    ("Summer_School", "SUMMER_SCHOOL"),
+    ("Pathway", "PATHWAY"),
+    ("agent_code_post_app", "AGENT_CODE_POST_APP"),
+    ("post_app_agent", "POST_APP_AGENT"),
+    ("Tuition_Fees", "TUITION_FEE"),
+    ("Scholarship_Discount", "SCHOLARSHIP"),
+    ("Commissionable_Amount", "COMMISSIONABLE_AMOUNT"),
+    ("Presessional_Fee", "PRES_SESSIONAL_FEE"),
+    ("decision_date", "DECISION_DATE"),
+    ("last_institution_code", "LAST_INSTITUTION_CODE"),
+    ("ests_code", "ESTS_CODE"),
+    ("ests_desc", "ESTS_DESC"),
+)
+MODULAR_UPLOAD_HEADER_MAP = MODULAR_HEADER_MAP + (
+    ("domicile_desc", "COUNTRY_OF_DOMICILE"),
+    ("levl_code", "LEVEL"),
+    ("program", "PROGRAMME_NAME"),
+    ("program_description", "PROGRAMME_DESCRIPTION"),
+)
+
 # Columns the records extract is read with, in the current layout.
 APPLICATION_COLUMNS = (
     "agency_code", "agency_name", "id", "application_date", "entry_term", "domicile_desc",

@@ -69,3 +69,13 @@ def test_stage_counts_law(spark, sf001):
     df = rj.stage_counts_job(spark, sf001)
     counts = {r["stage"]: r["rows"] for r in df.collect()}
     assert counts["report_rows"] == counts["applications_loaded"]
+
+
+def test_modular_report_under_final_headers(spark, sf001):
+    working = rj.enrolment_report_modular_job(spark, sf001)
+    mixed, final = rj.enrolment_report_modular_headers_job(spark, sf001), rj.enrolment_report_modular_uploads_job(spark, sf001)
+    assert spark_rows(mixed) == spark_rows(working)
+    assert {"domicile_desc", "levl_code", "program", "program_description"} == {c for c in mixed.columns if c.islower()} - {"source_file", "source_row"}
+    kept = working.drop("domicile_desc", "levl_code")
+    assert spark_rows(final) == spark_rows(kept)
+    assert set(final.columns) == set(rj.enrolment_report_v4_job(spark, sf001).columns)
