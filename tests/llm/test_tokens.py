@@ -45,6 +45,29 @@ def test_pieces_encode_like_whole_texts(name, monkeypatch):
     assert encoder.encode([]) == []
 
 
+def test_new_words_go_straight_to_the_model():
+    class Watched:
+        """The tokenizer, noting the texts that it has to take apart."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, []
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    # words made up for the test, all different
+    words = ["".join(random.choice("aeioubdklmnrstÉéñß") for _ in range(12)) for _ in range(500)]
+    text = " ".join(words) + " × 12"
+    encoder = PieceEncoder(f"{TOKENIZERS}/byte_bpe_50k.json")
+    encoder.tokenizer = watched = Watched(encoder.tokenizer)
+    assert encoder.encode([text])[0].tolist() == watched.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted("".join(watched.texts).split("<|endoftext|>")) == ["", " 12", " ×"]
+
+
 @pytest.mark.parametrize("gather", [200, packing.GATHER_TOKENS])
 def test_packing_holds_every_id_once(spark, gather, monkeypatch):
     monkeypatch.setattr(packing, "GATHER_TOKENS", gather)
