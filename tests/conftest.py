@@ -15,7 +15,7 @@ import pytest
 from admitledger.session import build_session
 
 TABLES = ("applications", "agent_links", "fee_lines", "report_requests", "uploads",
-          "payload_files")
+          "payload_files", "documents", "labels")
 
 
 def data_root() -> str:
